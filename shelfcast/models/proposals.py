@@ -1,0 +1,93 @@
+"""How a shard proposes the shape of a tree: a least-squares split search on histograms of its rows."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from shelfcast.models.trees import LEAF, NODE, Tree
+
+# Thresholds are tried at quantiles, and at even steps that give the long tail of sales its share.
+_QUANTILES = np.arange(1, 41) / 41
+_EVEN_STEPS = np.linspace(0, 1, 22, endpoint=False)
+_MISSING_BIN = len(_QUANTILES) + len(_EVEN_STEPS) + 1
+_BINS = _MISSING_BIN + 1
+_MIN_LEAF_ROWS = 2
+
+
+def sort_order(columns: np.ndarray) -> np.ndarray:
+    """The rows in rising order of each feature, missing values last."""
+    return np.argsort(np.where(np.isnan(columns), np.inf, columns), axis=1)
+
+
+def bin_columns(columns: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's bin and each bin's upper edge. ``order`` may cover further rows, which are ignored."""
+    size = columns.shape[1]
+    bins = np.full(columns.shape, _MISSING_BIN, np.uint8)
+    edges = np.full((len(columns), _MISSING_BIN), np.finfo(float).max)
+    for feature, known in enumerate(size - np.isnan(columns).sum(axis=1)):
+        if known:
+            rows = order[feature].compress(order[feature] < size)[:known]
+            ranked = columns[feature].take(rows)
+            quantiles, steps = ranked[(_QUANTILES * known).astype(int)], _EVEN_STEPS * (ranked[-1] - ranked[0])
+            starts = np.array(sorted({*ranked.searchsorted(np.append(quantiles, ranked[0] + steps)).tolist(), known}))
+            below, above = ranked[starts[1:-1] - 1], ranked[starts[1:-1]]
+            edges[feature, : len(above)] = np.maximum(below / 2 + above / 2, np.nextafter(below, above))
+            bins[feature][rows] = np.arange(len(starts) - 1, dtype=np.uint8).repeat(starts[1:] - starts[:-1])
+    return bins, edges
+
+
+def grow_tree(bins: np.ndarray, edges: np.ndarray, residual: np.ndarray, features: np.ndarray, depth: int) -> Tree:
+    """Split greedily on ``features``, level by level. Children follow their parents; leaves have no value yet."""
+    tree = np.zeros(2 ** (depth + 1) - 1, NODE)
+    tree["left"] = tree["right"] = LEAF
+    cells = np.add(bins[features].T, np.arange(len(features)) * _BINS, order="C")
+    least_gain = 1e-12 * np.square(residual).sum()
+
+    def histogram(rows: np.ndarray | slice) -> np.ndarray:
+        flat, size = cells[rows].ravel(), len(features) * _BINS
+        weights = residual[rows].repeat(len(features))
+        return np.array([np.bincount(flat, None, size), np.bincount(flat, weights, size)], float).reshape(2, -1, _BINS)
+
+    level, n_nodes = [(0, np.arange(len(residual)), histogram(slice(None)))], 1
+    for levels_left in range(depth - 1, -1, -1):
+        parents, level = level, []
+        choices = _best_splits(np.array([whole for _, _, whole in parents])) if parents else []
+        for (node, rows, whole), (gain, column, last_bin, missing_left) in zip(parents, choices):
+            if gain <= least_gain:
+                continue
+            feature = features[column]
+            tree[node] = (feature, edges[feature, last_bin], missing_left, n_nodes, n_nodes + 1, 0, 0)
+            n_nodes += 2
+            if levels_left:
+                row_bins = bins[feature].take(rows)
+                goes_left = (row_bins <= last_bin) | ((row_bins == _MISSING_BIN) & missing_left)
+                children = [(n_nodes - 2, rows.compress(goes_left)), (n_nodes - 1, rows.compress(~goes_left))]
+                small, large = sorted(children, key=lambda child: len(child[1]))
+                part = histogram(small[1])
+                level += [child for child in ((*small, part), (*large, whole - part)) if _can_split(child[1])]
+    return tree[:n_nodes]
+
+
+def _can_split(rows: np.ndarray) -> bool:
+    return len(rows) >= 2 * _MIN_LEAF_ROWS
+
+
+def _best_splits(histograms: np.ndarray) -> list[tuple[float, int, int, bool]]:
+    """Each node's best gain, with its column, the last bin that goes left and the side of missing values."""
+    running = histograms.cumsum(axis=-1)
+    n, total = running[:, 0, :1, -1:], running[:, 1, :1, -1:]
+    mean = total / np.maximum(n, 1)
+    n_left, n_missing = running[:, 0, :, :-1], histograms[:, 0, :, -1:]
+    excess, missing_excess = running[:, 1, :, :-1] - mean * n_left, histograms[:, 1, :, -1:] - mean * n_missing
+
+    def gains(rows: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+        balance = rows * (n - rows)
+        allowed = balance >= np.maximum(_MIN_LEAF_ROWS * (n - _MIN_LEAF_ROWS), 1)
+        return (allowed * deviation * deviation / np.maximum(balance, 1)).reshape(len(n), -1)
+
+    sides = np.concatenate([gains(n_left, excess), gains(n_left + n_missing, excess + missing_excess)], axis=1)
+    node, best = np.arange(len(n)), sides.argmax(axis=1)
+    side, column, last_bin = np.unravel_index(best, (2, *n_left.shape[1:]))
+    # A node that met no missing value sends later ones to its larger child.
+    missing_left = np.where(n_missing[node, column, 0] > 0, side == 1, 2 * n_left[node, column, last_bin] >= n.ravel())
+    return list(zip(sides[node, best] * n.ravel(), column.tolist(), last_bin.tolist(), missing_left.tolist()))
