@@ -23,13 +23,14 @@ def bin_columns(columns: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.
     """Each value's bin and each bin's upper edge. ``order`` may cover further rows, which are ignored."""
     size = columns.shape[1]
     bins = np.full(columns.shape, _MISSING_BIN, np.uint8)
-    edges = np.full((len(columns), _MISSING_BIN), np.finfo(float).max)
+    edges = np.full((len(columns), _MISSING_BIN), np.finfo(columns.dtype).max)
     for feature, known in enumerate(size - np.isnan(columns).sum(axis=1)):
         if known:
             rows = order[feature].compress(order[feature] < size)[:known]
             ranked = columns[feature].take(rows)
-            quantiles, steps = ranked[(_QUANTILES * known).astype(int)], _EVEN_STEPS * (ranked[-1] - ranked[0])
-            starts = np.array(sorted({*ranked.searchsorted(np.append(quantiles, ranked[0] + steps)).tolist(), known}))
+            steps = (ranked[0] + _EVEN_STEPS * (ranked[-1] - ranked[0])).astype(ranked.dtype)
+            wanted = np.concatenate([ranked[(_QUANTILES * known).astype(int)], steps])
+            starts = np.array(sorted({*ranked.searchsorted(wanted).tolist(), known}))
             below, above = ranked[starts[1:-1] - 1], ranked[starts[1:-1]]
             edges[feature, : len(above)] = np.maximum(below / 2 + above / 2, np.nextafter(below, above))
             bins[feature][rows] = np.arange(len(starts) - 1, dtype=np.uint8).repeat(starts[1:] - starts[:-1])

@@ -1,39 +1,32 @@
-"""The work of one boosting pass on one shard. :mod:`shelfcast.models.boosting` describes the method."""
+"""What a boosting task does with one shard of rows. :mod:`shelfcast.models.boosting` describes the method."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from shelfcast.models.proposals import bin_columns, grow_tree, sort_order
-from shelfcast.models.trees import Tree, as_columns, leaf_of, leaves
+from shelfcast.models.trees import Tree, as_columns, leaf_of, leaves, predict
 from shelfcast.schema import SEED, SERIES, TARGET
 
-# A tally counts the rows that lie in both ``leaf`` and ``other``; leaves are numbered through all trees of the
-# pass. A leaf's tally with itself also has the ``total`` of its residuals. Under the leaf HOLDOUT, ``other`` is
-# a round and ``total`` the holdout's squared error after it.
-HOLDOUT = -1
-TALLY = pa.struct(
-    [("fit", pa.int32()), ("leaf", pa.int32()), ("other", pa.int32()), ("n", pa.int64()), ("total", pa.float64())]
-)
-PROPOSAL = pa.struct([("fit", pa.int32()), ("round", pa.int32()), ("tree", pa.binary())])
+Rounds = Sequence[int]
+
+_ROUND = [("fit", pa.int64()), ("round", pa.int64())]
+TALLY = pa.schema([*_ROUND, ("leaf", pa.int64()), ("n", pa.int64()), ("total", pa.float64())])
 SHARD = pa.schema(
     [
         ("shard", pa.int32()),
         ("days", pa.binary()),
         ("columns", pa.binary()),
         ("residuals", pa.binary()),
-        ("leaves", pa.binary()),
-        ("tallies", pa.list_(TALLY)),
-        ("proposals", pa.list_(PROPOSAL)),
+        ("proposals", pa.list_(pa.struct([*_ROUND, ("tree", pa.binary())]))),
+        ("holdout_errors", pa.list_(pa.struct([*_ROUND, ("total", pa.float64())]))),
     ]
 )
-MAX_DEPTH = 8
 
 
 @dataclass(frozen=True)
@@ -47,100 +40,88 @@ class BoostingParams:
     feature_share: float = 1.0
     patience: int | None = None
     seed: int = SEED
-
-    def __post_init__(self):
-        if not 1 <= self.depth <= MAX_DEPTH:
-            raise ValueError(f"depth must be between 1 and {MAX_DEPTH}")
-
-
-class Order(NamedTuple):
-    """What one fit needs from every shard in a pass."""
-
-    fit: int
-    cutoff_day: int
-    settled: Sequence[np.ndarray]
-    candidates: Sequence[Tree]
-    first_round: int
-    wanted_rounds: range
-
-
-def pack(base_scores: Sequence[float], rows: pa.Table) -> pa.Table:
-    """A shard's rows as one row of arrays. They are in date order, so each fit trains on a prefix."""
-    rows = rows.sort_by([(name, "ascending") for name in ("day", *SERIES)])
-    residuals = rows[TARGET].to_numpy() - np.array(base_scores)[:, None]
-    arrays = rows["day"].to_numpy(), as_columns(rows["features"].flatten()), residuals, np.empty(0)
-    return pa.Table.from_batches([_as_row(rows["shard"][0].as_py(), arrays, [], [])])
+    rounds_per_pass: int = 64
 
 
-def run_pass(batch: pa.RecordBatch, orders: Sequence[Order], params: BoostingParams, n_shards: int):
-    """Carry out the orders on each shard of ``batch`` and yield its next state."""
-    for index in range(len(batch)):
-        yield _Shard(batch.slice(index, 1), params, n_shards).advance(orders)
-
-
-class _Shard:
-    def __init__(self, row: pa.RecordBatch, params: BoostingParams, n_shards: int):
-        self.params, self.n_shards, self.number = params, n_shards, row["shard"][0].as_py()
-        self.days = np.frombuffer(row["days"][0].as_buffer(), np.int32)
-        self.columns, residuals, self.leaves = (
-            np.frombuffer(row[name][0].as_buffer(), dtype).reshape(-1, len(self.days))
-            for name, dtype in (("columns", float), ("residuals", float), ("leaves", np.uint8))
-        )
-        self.residuals = residuals.copy()
+@dataclass(frozen=True)
+class Training:
+    """What all tasks know of a set of fits: fit ``i`` learns from the days before ``cutoff_days[i]``."""
+
+    params: BoostingParams
+    cutoff_days: Sequence[int]
+    base_scores: Sequence[float]
+    n_shards: int
+
+
+class Shard:
+    """A shard's rows in date order, so that each fit trains on a prefix of them, with one residual per fit."""
+
+    def __init__(self, training: Training, number: int, days: np.ndarray, columns: np.ndarray, residuals: np.ndarray):
+        self.training, self.params, self.number = training, training.params, number
+        self.days, self.columns, self.residuals = days, columns, residuals
+        self.n_train = days.searchsorted(training.cutoff_days)
+
+    @classmethod
+    def of_rows(cls, training: Training, rows: pa.Table) -> Shard:
+        rows = rows.sort_by([(name, "ascending") for name in ("day", *SERIES)])
+        columns = as_columns(rows["features"].flatten()).astype(np.float32)
+        residuals = rows[TARGET].to_numpy() - np.array(training.base_scores)[:, None]
+        return cls(training, rows["shard"][0].as_py(), rows["day"].to_numpy(), columns, residuals)
+
+    @classmethod
+    def unpack(cls, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            days = np.frombuffer(row["days"].as_buffer(), np.int32)
+            columns = np.frombuffer(row["columns"].as_buffer(), np.float32).reshape(-1, len(days))
+            residuals = np.frombuffer(row["residuals"].as_buffer(), np.float32).reshape(-1, len(days))
+            yield cls(training, row["shard"].as_py(), days, columns, residuals.astype(float))
+
+    def pack(self, proposals: Sequence[tuple], holdout_errors: Sequence[tuple] = ()) -> pa.RecordBatch:
+        arrays = ([array.tobytes()] for array in (self.days, self.columns, self.residuals.astype(np.float32)))
+        return pa.record_batch([[self.number], *arrays, [proposals], [holdout_errors]], SHARD)
+
+    def propose(self, rounds: Rounds) -> Iterator[tuple]:
+        """Grow the trees of those ``rounds`` that fall to this shard."""
+        params, n_shards = self.params, self.training.n_shards
+        for fit, cutoff_day in enumerate(self.training.cutoff_days):
+            own_rounds = [no for no in rounds if (no + cutoff_day * params.rounds) % n_shards == self.number]
+            if not own_rounds:
+                continue
+            columns, residual = self._training_rows(fit)
+            bins, edges = bin_columns(columns, self._sort_order)
+            for round_no in own_rounds:
+                rows = self._rows_of(round_no, len(residual))
+                shuffled = np.random.default_rng([params.seed, round_no]).permutation(len(columns))
+                features = np.sort(shuffled[: max(1, round(params.feature_share * len(columns)))])
+                tree = grow_tree(bins[:, rows], edges, residual[rows], features, params.depth)
+                yield fit, round_no, tree.tobytes()
+                # The shard's next tree comes after one from every shard, so the residuals move on by as many steps.
+                _step(residual, tree, columns, rows, 1 - (1 - params.rate) ** n_shards)
+
+    def tally(self, fit: int, rounds: Rounds, trees: Sequence[Tree]) -> pa.RecordBatch:
+        """The number of rows and the total of their residuals in each leaf, as the trees are applied in turn."""
+        columns, residual = self._training_rows(fit)
+        tallies = []
+        for round_no, tree in zip(rounds, trees):
+            n, total = _step(residual, tree, columns, self._rows_of(round_no, len(residual)), self.params.rate)
+            tallies.append((np.full(len(n), fit), np.full(len(n), round_no), np.arange(len(n)), n, total))
+        return pa.record_batch([np.concatenate(parts) for parts in zip(*tallies)], TALLY)
+
+    def apply(self, fit: int, rounds: Rounds, trees: Sequence[Tree]) -> Iterator[tuple]:
+        """Subtract finished trees from the residuals, and report the holdout's squared error after each."""
+        watches = self.params.patience is not None and self.n_train[fit] < len(self.days)
+        rows = slice(None if watches else self.n_train[fit])
+        for round_no, tree in zip(rounds, trees):
+            self.residuals[fit, rows] -= predict(tree, self.columns[:, rows])
+            if watches:
+                yield fit, round_no, np.square(self.residuals[fit, self.n_train[fit] :]).sum()
 
     @cached_property
-    def order(self) -> np.ndarray:
+    def _sort_order(self) -> np.ndarray:
         return sort_order(self.columns)
 
-    def advance(self, orders: Sequence[Order]) -> pa.RecordBatch:
-        earlier_leaves = iter(self.leaves)
-        new_leaves, tallies, proposals = [], [], []
-        for order in orders:
-            residual, n_train = self.residuals[order.fit], int(self.days.searchsorted(order.cutoff_day))
-            for round_no, values in enumerate(order.settled, order.first_round - len(order.settled)):
-                residual -= values.take(next(earlier_leaves))
-                if self.params.patience:
-                    held_out = residual[n_train:]
-                    tallies.append(_tally(order.fit, [HOLDOUT], [round_no], [len(held_out)], [held_out @ held_out]))
-            placed = [leaf_of(tree, self.columns) for tree in order.candidates]
-            new_leaves += placed
-            placed = [leaf[:n_train].astype(np.intp) for leaf in placed]
-            tallies += self._count(order, placed, residual[:n_train])
-            proposals += self._propose(order, placed, residual[:n_train])
-        arrays = self.days, self.columns, self.residuals, np.array(new_leaves, np.uint8)
-        return _as_row(self.number, arrays, tallies, proposals)
-
-    def _count(self, order: Order, placed: list[np.ndarray], residual: np.ndarray) -> Iterator[pa.StructArray]:
-        """Tally each candidate's leaves, alone and together with the leaves of the candidates before it."""
-        sizes = [len(leaves(tree)) for tree in order.candidates]
-        starts = np.cumsum([0, *sizes])
-        for index, size in enumerate(sizes):
-            rows = self._rows_of(order.first_round + index, len(residual))
-            own, numbers = placed[index][rows], starts[index] + np.arange(size)
-            yield _tally(order.fit, numbers, numbers, np.bincount(own, None, size), np.bincount(own, residual[rows], size))
-            if index:
-                pairs = [np.bincount(placed[i][rows] * size + own, None, sizes[i] * size) for i in range(index)]
-                shared = np.concatenate(pairs)
-                cells = np.flatnonzero(shared)
-                yield _tally(order.fit, starts[index] + cells % size, cells // size, shared[cells])
-
-    def _propose(self, order: Order, placed: list[np.ndarray], residual: np.ndarray) -> Iterator[dict]:
-        """Grow the wanted trees that fall to this shard, on its estimate of the residuals they will meet."""
-        rounds = [no for no in order.wanted_rounds if (no + 17 * order.cutoff_day) % self.n_shards == self.number]
-        if not rounds:
-            return
-        params, columns = self.params, self.columns[:, : len(residual)]
-        for leaf in placed:
-            residual = _after_step(residual, leaf, params.rate)
-        bins, edges = bin_columns(columns, self.order)
-        for round_no in rounds:
-            rows = self._rows_of(round_no, len(residual))
-            shuffled = np.random.default_rng([params.seed, round_no]).permutation(len(columns))
-            features = np.sort(shuffled[: max(1, round(params.feature_share * len(columns)))])
-            tree = grow_tree(bins[:, rows], edges, residual[rows], features, params.depth)
-            yield {"fit": order.fit, "round": round_no, "tree": tree.tobytes()}
-            if round_no != rounds[-1]:
-                residual = _after_step(residual, leaf_of(tree, columns), 1 - (1 - params.rate) ** self.n_shards)
+    def _training_rows(self, fit: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.columns[:, : self.n_train[fit]], self.residuals[fit, : self.n_train[fit]].copy()
 
     def _rows_of(self, round_no: int, n_train: int) -> np.ndarray | slice:
         """The training rows that a round uses; a rerun of the task draws the same."""
@@ -150,17 +131,11 @@ class _Shard:
         return np.flatnonzero(draws < self.params.row_share)
 
 
-def _after_step(residual: np.ndarray, leaf: np.ndarray, rate: float) -> np.ndarray:
-    return residual - (rate * np.bincount(leaf, residual) / np.maximum(np.bincount(leaf), 1)).take(leaf)
-
-
-def _tally(fit: int, leaf, other, n, total=None) -> pa.StructArray:
-    numbers = [np.asarray(values, np.int32) for values in (np.full(len(leaf), fit), leaf, other)]
-    total = pa.nulls(len(leaf), pa.float64()) if total is None else np.asarray(total, float)
-    return pa.StructArray.from_arrays([*numbers, np.asarray(n, np.int64), total], fields=list(TALLY))
-
-
-def _as_row(number: int, arrays: Sequence[np.ndarray], tallies: list, proposals: list[dict]) -> pa.RecordBatch:
-    counted = pa.concat_arrays(tallies or [pa.array([], TALLY)])
-    packed = [[array.tobytes()] for array in arrays]
-    return pa.record_batch([[number], *packed, pa.ListArray.from_arrays([0, len(counted)], counted), [proposals]], SHARD)
+def _step(
+    residual: np.ndarray, tree: Tree, columns: np.ndarray, rows: np.ndarray | slice, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Tally ``rows`` by leaf, then shrink the residuals by ``rate`` times their leaf's mean in this shard."""
+    leaf, size = leaf_of(tree, columns).astype(np.intp), len(leaves(tree))
+    n, total = np.bincount(leaf[rows], None, size), np.bincount(leaf[rows], residual[rows], size).astype(float)
+    residual -= (rate * total / np.maximum(n, 1)).take(leaf)
+    return n, total

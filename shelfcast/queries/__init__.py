@@ -3,3 +3,30 @@
 Queries that run a job let it publish in a new folder under ``spark.checkpoint.dir``. Where SQL can state a result,
 a ``*_SQL`` constant beside the query does so for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """The public functions of this package that take ``(spark, data)`` and return a DataFrame, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    return list(signature.parameters)[:2] == ["spark", "data"] and signature.return_annotation is DataFrame
