@@ -51,7 +51,7 @@ def grow_tree(bins: np.ndarray, edges: np.ndarray, residual: np.ndarray, feature
 
     level, n_nodes = [(0, np.arange(len(residual)), histogram(slice(None)))], 1
     for levels_left in range(depth - 1, -1, -1):
-        parents, level = level, []
+        parents, level = [entry for entry in level if len(entry[1]) >= 2 * _MIN_LEAF_ROWS], []
         choices = _best_splits(np.array([whole for _, _, whole in parents])) if parents else []
         for (node, rows, whole), (gain, column, last_bin, missing_left) in zip(parents, choices):
             if gain <= least_gain:
@@ -65,14 +65,10 @@ def grow_tree(bins: np.ndarray, edges: np.ndarray, residual: np.ndarray, feature
                 children = [(n_nodes - 2, rows.compress(goes_left)), (n_nodes - 1, rows.compress(~goes_left))]
                 small, large = sorted(children, key=lambda child: len(child[1]))
                 part = histogram(small[1])
-                level += [child for child in ((*small, part), (*large, whole - part)) if _can_split(child[1])]
+                level += [(*small, part), (*large, whole - part)]
     return tree[:n_nodes]
 
 
-def _can_split(rows: np.ndarray) -> bool:
-    return len(rows) >= 2 * _MIN_LEAF_ROWS
-
-
 def _best_splits(histograms: np.ndarray) -> list[tuple[float, int, int, bool]]:
     """Each node's best gain, with its column, the last bin that goes left and the side of missing values."""
     running = histograms.cumsum(axis=-1)

@@ -174,7 +174,8 @@ def describe_numeric(spark: SparkSession, data: str) -> DataFrame:
 DESCRIBE_NUMERIC_SQL = f"""
 SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
-FROM (SELECT COLUMNS(* EXCLUDE (dt, hours_sale, hours_stock_status))::DOUBLE FROM {sql.STORED_PANEL})
+FROM (SELECT COLUMNS(* EXCLUDE (dt, hours_sale, hours_stock_status))::DOUBLE FROM {sql.STORED_PANEL}
+      UNION ALL BY NAME SELECT NULL AS store_id)
 UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))
 GROUP BY ALL"""
 
