@@ -40,7 +40,7 @@ class BoostingParams:
     feature_share: float = 1.0
     patience: int | None = None
     seed: int = SEED
-    rounds_per_pass: int = 64
+    rounds_per_pass: int = 100
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.missing import nan_to_null, ratio, total
 from shelfcast.operators.features import with_calendar_features
 from shelfcast.operators.ordering import rank_by
-from shelfcast.operators.panel import daily_totals, one_row_per_day
+from shelfcast.operators.panel import daily_totals, one_row_per_day, one_wide_row_per_day
 from shelfcast.schema import TARGET, WEATHER
 from shelfcast.session import checkpoint
 
@@ -73,7 +73,7 @@ def weather_impact(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def explode_hours(panel: DataFrame) -> DataFrame:
     """One row per slot of ``hours_sale``. A day without slots keeps one row, with hour 0 and no value."""
-    slots = one_row_per_day(panel).select(
+    slots = one_wide_row_per_day(panel).select(
         "product_id", "store_id", "dt", F.posexplode_outer("hours_sale").alias("hour", "slot")
     )
     return slots.select(
@@ -87,7 +87,8 @@ def explode_hours(panel: DataFrame) -> DataFrame:
 
 def hourly_profile(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean sales and the share of items in stock for each hour of the day. An unknown status is not in stock."""
-    slots = one_row_per_day(panel).select(*by, "hours_stock_status", F.posexplode("hours_sale").alias("hour", "slot"))
+    days = one_wide_row_per_day(panel)
+    slots = days.select(*by, "hours_stock_status", F.posexplode("hours_sale").alias("hour", "slot"))
     in_stock = F.get("hours_stock_status", "hour") > 0
     return slots.groupBy(*by, "hour").agg(
         F.count("*").alias("n_slots"),

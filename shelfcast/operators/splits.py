@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal
 from shelfcast.operators.features import build_features, is_warmup, lag_features
-from shelfcast.operators.panel import days_before_end, one_row_per_day, span_columns
+from shelfcast.operators.panel import one_row_per_day, span_columns
 from shelfcast.schema import FEATURES, HOLDOUT_DAYS, KEY, LAGS, SERIES, TARGET
 from shelfcast.session import materialize
 
@@ -19,35 +20,46 @@ WARMUP, TRAIN, VALID = "warmup", "train", "valid"
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """Feature rows past their warm-up. The holdout runs from ``cutoff`` to ``last_day``; both are None if empty."""
+    """A panel's model input. The holdout runs from ``cutoff`` to ``last_day``; both are None if there are no rows."""
 
-    rows: DataFrame
+    panel: DataFrame
+    leak_free: bool
     cutoff: datetime.date | None
     last_day: datetime.date | None
+    stored_rows: DataFrame | None = None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The ordered features and the label of every row past its warm-up, each marked ``train`` or ``valid``."""
+        return self._rows_of(self.panel) if self.stored_rows is None else self.stored_rows
 
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("dt") < date_literal(self.cutoff))
 
-    @property
+    @cached_property
     def valid(self) -> DataFrame:
-        return self.rows.where(F.col("dt") >= date_literal(self.cutoff))
+        in_holdout = F.col("dt") >= date_literal(self.cutoff)
+        if self.leak_free or self.stored_rows is not None:
+            return self.rows.where(in_holdout)
+        # Standard features take nothing but sales from earlier rows, so the history's arrays need not be read.
+        earlier_sales = self.panel.where(~in_holdout).select(*KEY, TARGET)
+        needed = self.panel.where(in_holdout).unionByName(earlier_sales, allowMissingColumns=True)
+        return self._rows_of(needed).where(in_holdout)
 
     def stored(self) -> FeatureMatrix:
         """The same matrix computed once, for work that reads it several times."""
-        return replace(self, rows=materialize(self.rows, "features"))
+        return replace(self, stored_rows=materialize(self.rows, "features"))
 
+    def _rows_of(self, panel: DataFrame) -> DataFrame:
+        rows = drop_warmup(build_features(panel, leak_free=self.leak_free))
+        return rows.select(*KEY, holdout_split(date_literal(self.cutoff)).alias("split"), *FEATURES, TARGET)
 
-def feature_matrix(panel: DataFrame, *, leak_free: bool = False, holdout_days: int = HOLDOUT_DAYS) -> FeatureMatrix:
-    """The ordered features and the label of every row past its warm-up, each marked ``train`` or ``valid``.
 
-    The holdout is the last day and the ``holdout_days`` before it.
-    """
+def feature_matrix(panel: DataFrame, *, leak_free: bool = False, holdout_days: int = HOLDOUT_DAYS) -> FeatureMatrix:
+    """The model input whose holdout is the last day and the ``holdout_days`` before it."""
     last_day = last_usable_day(panel)
-    cutoff = last_day and last_day - datetime.timedelta(holdout_days)
-    rows = drop_warmup(build_features(panel, leak_free=leak_free))
-    split = holdout_split(date_literal(cutoff)).alias("split")
-    return FeatureMatrix(rows.select(*KEY, split, *FEATURES, TARGET), cutoff, last_day)
+    return FeatureMatrix(panel, leak_free, last_day and last_day - datetime.timedelta(holdout_days), last_day)
 
 
 def drop_warmup(features: DataFrame) -> DataFrame:
@@ -67,14 +79,16 @@ def holdout_split(cutoff: Column) -> Column:
 def last_usable_day(panel: DataFrame) -> datetime.date | None:
     """The last day on which some series is past its warm-up.
 
-    A row that has its lags within the final two weeks has them in the whole history too. So those weeks settle the
-    question whenever the answer is the panel's last day, and only otherwise is the whole panel shuffled for it.
+    That is the panel's last day as soon as one series has sales on each of its final eight days. This is nearly
+    always so and takes only those days to confirm; the whole panel is shuffled for the answer only if it is not.
     """
-    for rows in (panel.where(F.col("dt") >= days_before_end(panel, 2 * max(LAGS))), panel):
-        last, usable = _with_warmup_flag(rows).agg(F.max("dt"), F.max(F.when(~F.col("_warmup"), F.col("dt")))).first()
-        if usable == last:
-            break
-    return usable
+    last_day = panel.agg(F.max("dt")).first()[0]
+    end, reach = date_literal(last_day), max(LAGS)
+    days_seen = F.bit_or(F.pow(F.lit(2), F.datediff(end, "dt")).cast("int")).alias("days")
+    recent = labelled(panel).where(F.col("dt") >= F.date_sub(end, reach)).groupBy(*SERIES).agg(days_seen)
+    if not recent.where(F.bit_count("days") > reach).isEmpty():
+        return last_day
+    return _with_warmup_flag(panel).where(~F.col("_warmup")).agg(F.max("dt")).first()[0]
 
 
 def split_summary(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:

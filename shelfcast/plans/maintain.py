@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.missing import without_nan
 from shelfcast.operators.features import build_features, refreshed_features, summarise_hours, with_calendar_features
 from shelfcast.operators.feed import accepted_rows, as_stored, merge_deliveries, newest_versions
-from shelfcast.operators.panel import distinct_days, one_row_per_day
+from shelfcast.operators.panel import distinct_days, one_wide_row_per_day
 from shelfcast.operators.published import latest_two_predictions
 from shelfcast.session import checkpoint
 from shelfcast.sources.day_table import DayTable
@@ -19,14 +19,14 @@ from shelfcast.sources.tables import write_by_day
 
 def store_panel(panel: DataFrame, path: str) -> DataFrame:
     """Write the panel as plain Parquet by day, without copies or NaN, and return the stored table."""
-    rows = without_nan(one_row_per_day(panel), slots=True)
+    rows = without_nan(one_wide_row_per_day(panel), slots=True)
     write_by_day(rows, path)
     return panel.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def create_panel_table(panel: DataFrame, table: DayTable) -> None:
     """Start a panel table that takes deliveries."""
-    table.replace_days(as_stored(one_row_per_day(panel)))
+    table.replace_days(as_stored(one_wide_row_per_day(panel)))
 
 
 def merge_feed(feed: DataFrame, table: DayTable) -> None:
