@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--tables", help="the folder of input tables, for forecast-error and score-then-train")
     stream.add_argument("--every", help="keep running, with this interval between batches, such as '1 minute'")
     stream.add_argument("--lateness-days", type=int, help="close older days, for scored-totals and hourly-to-daily")
-    stream.add_argument("--compact", action="store_true", help="fold the stored batches together before starting")
+    stream.add_argument("--max-files", type=int, help="the most files that one batch takes")
     add(_query, _TABLES).add_argument("name", choices=sorted(find_queries()), metavar="name", help="%(choices)s")
     return parser
 
@@ -151,11 +151,10 @@ def _validate(spark: SparkSession, options: Options) -> DataFrame:
 
 def _merge_feed(spark: SparkSession, options: Options) -> None:
     """Merge the feed into the panel table, which is first created if need be."""
-    table, delivered = DayTable(spark, f"{options.output}/panel"), tables.read_panel_feed(spark, options.input)
+    table = DayTable(spark, f"{options.output}/panel")
     if not table.exists():
         maintain.create_panel_table(tables.read_panel(spark, options.input), table)
-    ingest.quarantine(delivered, options.output)
-    maintain.merge_feed(delivered, table)
+    maintain.merge_feed(tables.read_panel_feed(spark, options.input), table, f"{options.output}/panel_quarantine")
 
 
 def _update_features(spark: SparkSession, options: Options) -> None:
@@ -181,9 +180,7 @@ def _rank_forecasts(spark: SparkSession, options: Options) -> DataFrame:
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Run a streaming job on the deliveries it has not seen yet."""
     job = _STREAMS[options.name](spark, options)
-    if options.compact:
-        job.compact()
-    job.start(options.input, every=options.every).awaitTermination()
+    job.start(options.input, every=options.every, max_files=options.max_files).awaitTermination()
     return job.result()
 
 

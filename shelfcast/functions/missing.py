@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def without_nan(rows: DataFrame, *, slots: bool = False) -> DataFrame:
     return rows.selectExpr(*(cleaned(f"`{name.replace('`', '``')}`", data_type) for name, data_type in rows.dtypes))
 
 
+def with_every(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
+    """Add a row of nulls for each value, so that grouping by ``column`` also reports the values that have no rows."""
+    every_value = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+    return rows.unionByName(every_value, allowMissingColumns=True)
+
+
 def total(value: Column | str) -> Column:
     """The sum of the values that are present, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0.0))

@@ -8,11 +8,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import calendar_features
+from shelfcast.functions.dates import calendar_features, date_literal
 from shelfcast.functions.hourly import share_above_zero, slot_statistics, whole_day_sum
 from shelfcast.operators.feed import VERSION_ORDER
 from shelfcast.operators.panel import in_date_order, one_row_per_day
-from shelfcast.schema import HISTORY_FEATURES, HOURLY_FEATURES, LAGS, MEAN_WINDOWS, SERIES, TARGET
+from shelfcast.schema import HISTORY_FEATURES, HOURLY_FEATURES, KEY, LAGS, MEAN_WINDOWS, SERIES, TAIL_LENGTH, TARGET
+from shelfcast.session import broadcast_if_small
 
 Unit = Literal["rows", "days"]
 
@@ -83,18 +84,37 @@ def refreshed_features(stored: DataFrame, changes: DataFrame) -> DataFrame:
     A changed series gets new lags and means from its own first change on; all other rows are passed on as stored.
     Both inputs are unique by series and day, and of two rows for a day the later delivery counts.
     """
+    first_day = date_literal(changes.agg(F.min("dt")).first()[0])
     starts = changes.groupBy(*SERIES).agg(F.min("dt").alias("_changed_from"))
     is_changed = F.coalesce(F.col("dt") >= F.col("_changed_from"), F.lit(False))
-    rewritten = stored.where(F.col("dt") >= changes.select(F.min("dt")).scalar())
+    rewritten = stored.where(F.col("dt") >= first_day)
     unchanged = rewritten.join(starts, list(SERIES), "left").where(~is_changed)
 
-    touched = stored.drop(*HISTORY_FEATURES).unionByName(changes).join(starts, list(SERIES))
+    touched = (
+        rewritten.drop(*HISTORY_FEATURES)
+        .unionByName(changes)
+        .unionByName(_sales_leading_up_to(first_day, stored, starts), allowMissingColumns=True)
+        .join(starts, list(SERIES))
+    )
     next_day = F.lead("dt").over(Window.partitionBy(*SERIES).orderBy("dt", *VERSION_ORDER))
     merged = touched.withColumn("_replaced", next_day.eqNullSafe(F.col("dt"))).where(~F.col("_replaced"))
     recomputed = with_history_features(merged).where(is_changed)
     return unchanged.select(*stored.columns).union(recomputed.select(*stored.columns))
 
 
+def _sales_leading_up_to(day: Column, stored: DataFrame, series: DataFrame) -> DataFrame:
+    """Sales before ``day`` that include the last 30 rows of each of the ``series``.
+
+    The preceding two months hold these for nearly all series. Only the others take rows from the older history, so
+    what an update shuffles does not grow with the age of the table.
+    """
+    earlier = stored.where(F.col("dt") < day).select(*KEY, TARGET)
+    is_recent = F.col("dt") >= F.date_sub(day, 2 * TAIL_LENGTH)
+    covered = earlier.where(is_recent).groupBy(*SERIES).count().where(F.col("count") >= TAIL_LENGTH)
+    sparse = broadcast_if_small(series.select(*SERIES).join(covered, list(SERIES), "left_anti"))
+    return earlier.where(is_recent).unionByName(earlier.where(~is_recent).join(sparse, list(SERIES), "left_semi"))
+
+
 def _frame(start: int, end: int, unit: Unit) -> WindowSpec:
     if unit == "rows":
         return in_date_order(SERIES).rowsBetween(start, end)

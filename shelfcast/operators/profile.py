@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from shelfcast.functions.missing import with_every
 from shelfcast.operators.ordering import RANGE, rank_by, size_of_earlier_ranges, sorted_ranges
 from shelfcast.operators.panel import days_before_end, in_date_order, one_row_per_day
 from shelfcast.schema import KEY, SERIES, TARGET
@@ -57,10 +58,9 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
         "up_to", F.col("earlier") + F.sum(times).over(in_range)
     )
 
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
     spread = F.sum(times * F.pow(value - F.col("mean"), 2))
     return (
-        placed.unionByName(every_column, allowMissingColumns=True)
+        with_every(placed, "column_name", names)
         .groupBy("column_name")
         .agg(
             F.coalesce(F.sum(times), F.lit(0)).alias("n"),

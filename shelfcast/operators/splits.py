@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal
+from shelfcast.functions.missing import with_every
 from shelfcast.operators.features import build_features, is_warmup, lag_features
 from shelfcast.operators.panel import one_row_per_day, span_columns
 from shelfcast.schema import FEATURES, HOLDOUT_DAYS, KEY, LAGS, SERIES, TARGET
@@ -100,9 +101,8 @@ def split_summary(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFra
         .groupBy(*SERIES, split)
         .agg(*span_columns(), F.count_if(F.col(TARGET).isNull()).alias("n_unlabelled"))
     )
-    every_split = panel.sparkSession.range(1).select(F.explode(F.lit([WARMUP, TRAIN, VALID])).alias("split"))
     return (
-        per_series.unionByName(every_split, allowMissingColumns=True)
+        with_every(per_series, "split", [WARMUP, TRAIN, VALID])
         .groupBy("split")
         .agg(
             F.sum("n_rows").alias("n_rows"),

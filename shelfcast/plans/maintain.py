@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.missing import without_nan
 from shelfcast.operators.features import build_features, refreshed_features, summarise_hours, with_calendar_features
-from shelfcast.operators.feed import accepted_rows, as_stored, merge_deliveries, newest_versions
+from shelfcast.operators.feed import accepted_rows, as_stored, merge_deliveries, newest_versions, rejected_rows
 from shelfcast.operators.panel import distinct_days, one_wide_row_per_day
 from shelfcast.operators.published import latest_two_predictions
-from shelfcast.session import checkpoint
+from shelfcast.session import checkpoint, run_together
 from shelfcast.sources.day_table import DayTable
-from shelfcast.sources.tables import write_by_day
+from shelfcast.sources.tables import append_new_rows, write_by_day
 
 
 def store_panel(panel: DataFrame, path: str) -> DataFrame:
@@ -29,10 +29,14 @@ def create_panel_table(panel: DataFrame, table: DayTable) -> None:
     table.replace_days(as_stored(one_wide_row_per_day(panel)))
 
 
-def merge_feed(feed: DataFrame, table: DayTable) -> None:
-    """Merge the accepted rows of a feed into a panel table: new days, backfills and corrections."""
+def merge_feed(feed: DataFrame, table: DayTable, quarantine: str) -> None:
+    """Merge a feed's new days, backfills and corrections into a panel table, and add its rejects to a quarantine."""
     accepted = accepted_rows(feed)
-    table.replace_days(merge_deliveries(table.read(distinct_days(accepted)), accepted))
+    run_together(
+        feed.sparkSession,
+        lambda: table.replace_days(merge_deliveries(table.read(distinct_days(accepted)), accepted)),
+        lambda: append_new_rows(rejected_rows(feed), quarantine, "feed_id"),
+    )
 
 
 def create_feature_table(panel: DataFrame, table: DayTable) -> None:

@@ -12,7 +12,7 @@ from shelfcast.operators.panel import filter_date_range
 from shelfcast.plans import ingest, maintain
 from shelfcast.queries import sql
 from shelfcast.schema import KEY, REGRESSORS, TARGET
-from shelfcast.session import run_together, scratch_folder
+from shelfcast.session import scratch_folder
 from shelfcast.sources import reports
 from shelfcast.sources.day_table import DayTable
 from shelfcast.sources.tables import read_panel, read_panel_feed
@@ -67,13 +67,9 @@ FROM {ACCEPTED_ROWS} ORDER BY feed_id LIMIT 10"""
 def upsert_panel(spark: SparkSession, data: str) -> DataFrame:
     """The stored panel after the feed is merged into it, with the ``action`` taken on each row."""
     output = scratch_folder(spark, "upsert")
-    table, delivered = DayTable(spark, f"{output}/panel"), read_panel_feed(spark, data)
-    run_together(
-        spark,
-        lambda: maintain.create_panel_table(read_panel(spark, data), table),
-        lambda: ingest.quarantine(delivered, output),
-    )
-    maintain.merge_feed(delivered, table)
+    table = DayTable(spark, f"{output}/panel")
+    maintain.create_panel_table(read_panel(spark, data), table)
+    maintain.merge_feed(read_panel_feed(spark, data), table, f"{output}/quarantine")
     return table.read().select(*KEY, TARGET, "discount", "feed_id", "action")
 
 

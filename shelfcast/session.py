@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import ShelfcastError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+MAX_BROADCAST_ROWS = 100_000
 
 
 def build_session(name: str = "shelfcast") -> SparkSession:
@@ -23,6 +24,7 @@ def build_session(name: str = "shelfcast") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -62,19 +64,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block; lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a narrow join side now, and mark it for broadcast if it proves small; otherwise the join shuffles."""
+    rows = checkpoint(rows)
+    return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that is dear per row, which Spark would put in few tasks for its few bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys) if keys else rows
+    return rows.repartition(int(rows.sparkSession.conf.get(PARTITIONS_SETTING)), *keys) if keys else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -39,22 +39,26 @@ def write_snapshot(rows: DataFrame, folder: str, label: int | str) -> DataFrame:
 def find_snapshot(spark: SparkSession, source: str) -> Snapshot:
     """The newest finished snapshot in the folder ``source``, or ``source`` itself if its name ends in ``.parquet``.
 
-    A snapshot folder counts only once Spark has marked it finished, so a stopped writer is never read.
+    A snapshot folder dates from the moment at which Spark marked it finished, so a stopped writer is never read.
     """
-    if source.rstrip("/").endswith(SUFFIX):
-        found = [pinned] if (pinned := files.entry(spark, source)) else []
-    else:
-        found = [
-            child
-            for child in files.children(spark, source)
-            if child.name.startswith(PREFIX)
-            and (files.is_finished(spark, child.path) if child.is_folder else child.name.endswith(SUFFIX))
-        ]
+    if source.rstrip("/").endswith(SUFFIX) and (pinned := files.entry(spark, source)):
+        return Snapshot(pinned.modified_ms, pinned.name.removesuffix(SUFFIX), pinned.path)
+    found = [
+        Snapshot(modified, child.name.removesuffix(SUFFIX), child.path)
+        for child in files.children(spark, source)
+        if child.name.startswith(PREFIX) and (modified := _finished_at(spark, child)) is not None
+    ]
     if not found:
         raise MissingInputError(f"there is no finished {PREFIX}* snapshot in {source}; run the load job first")
-    return max(Snapshot(child.modified_ms, child.name.removesuffix(SUFFIX), child.path) for child in found)
+    return max(found)
 
 
 def read_snapshot(spark: SparkSession, source: str) -> DataFrame:
     """The panel held by the snapshot that :func:`find_snapshot` picks."""
     return find_snapshot(spark, source).read(spark)
+
+
+def _finished_at(spark: SparkSession, snapshot: files.Entry) -> int | None:
+    if snapshot.is_folder:
+        return files.finished_at(spark, snapshot.path)
+    return snapshot.modified_ms if snapshot.name.endswith(SUFFIX) else None

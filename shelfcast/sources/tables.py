@@ -70,6 +70,14 @@ def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_new_rows(rows: DataFrame, path: str, key: str) -> None:
+    """Add one row for each ``key`` that the table at ``path`` lacks, so that a rerun adds nothing twice."""
+    spark, rows = rows.sparkSession, rows.dropDuplicates([key])
+    if files.entry(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path), key, "left_anti")
+    rows.write.parquet(path, mode="append")
+
+
 def write_by_day(rows: DataFrame, path: str) -> None:
     """Write Parquet with one folder per day, replacing the days in ``rows`` and leaving the others."""
     writer = rows.hint("rebalance", "dt").write.option("partitionOverwriteMode", "dynamic")

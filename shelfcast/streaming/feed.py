@@ -78,20 +78,17 @@ class ForecastErrorStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.sales.commit(batch, batch_id)
-        days, touched = distinct_days(changed), changed.select("store_id", "dt").distinct()
-        sales = on_days(self.sales.read(), days).join(touched, ["store_id", "dt"], "left_semi")
+        days = distinct_days(changed)
         # Rows without sales stay in the join: a store-day that has lost its last pair is then stored with no items.
-        errors = (
-            sales.join(on_days(self.predictions, days), list(KEY))
-            .groupBy(*self.errors.keys)
-            .agg(
-                F.count(TARGET).alias("n_items"),
-                F.sum(TARGET).alias("y_true"),
-                F.sum(F.when(F.col(TARGET).isNotNull(), F.col("pred"))).alias("y_pred"),
-                rmse(TARGET, "pred").alias("item_rmse"),
-            )
+        pairs = on_days(self.sales.read(), days).join(on_days(self.predictions, days), list(KEY))
+        errors = pairs.groupBy(*self.errors.keys).agg(
+            F.count(TARGET).alias("n_items"),
+            F.sum(TARGET).alias("y_true"),
+            F.sum(F.when(F.col(TARGET).isNotNull(), F.col("pred"))).alias("y_pred"),
+            rmse(TARGET, "pred").alias("item_rmse"),
         )
-        self.errors.commit(errors, batch_id)
+        touched = changed.select("store_id", "dt").distinct()
+        self.errors.commit(errors.join(touched, touched.columns, "left_semi"), batch_id)
 
     def result(self) -> DataFrame:
         return self.errors.read().where(F.col("n_items") > 0)

@@ -12,7 +12,7 @@ from shelfcast.operators.features import is_warmup, with_history_features
 from shelfcast.operators.logs import with_cumulative_metrics
 from shelfcast.operators.panel import one_row_per_day
 from shelfcast.operators.series_state import series_tails, with_tail_state
-from shelfcast.schema import BACKTEST_LOG, HISTORY_FEATURES, KEY, KEY_LAYOUT, SERIES, TARGET
+from shelfcast.schema import BACKTEST_LOG, HISTORY_FEATURES, KEY, KEY_LAYOUT, SERIES, TAIL_LENGTH, TARGET
 from shelfcast.streaming.job import StreamJob
 
 _SALES = {**KEY_LAYOUT, TARGET: "double"}
@@ -32,7 +32,10 @@ class LagFeatureStream(StreamJob):
         return _remember_days(without_nan(arrivals), SERIES, [TARGET])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        features = with_history_features(_recall_days(batch, SERIES)).where("is_affected")
+        # No feature reaches further back than a tail, so the days before that are not even unpacked.
+        n_unaffected = F.array_size(F.filter("days", lambda day: day["dt"] < F.col("changed_from")))
+        needed = F.slice(F.sort_array("days"), F.greatest(n_unaffected - TAIL_LENGTH, F.lit(0)) + 1, F.size("days"))
+        features = with_history_features(_recall_days(batch.withColumn("days", needed), SERIES)).where("is_affected")
         self.features.commit(features.withColumn("is_warmup", is_warmup()), batch_id)
 
     def result(self) -> DataFrame:

@@ -72,9 +72,8 @@ class HourlyErrorStream(StreamJob):
         reach = _HOURS_AFFECTED // HOURS_PER_DAY
         nearby = {day + datetime.timedelta(gap) for day in distinct_days(changed) for gap in range(-reach, reach + 1)}
         touched = changed.groupBy("store_id").agg(F.collect_set("hour").alias("changed_hours"))
-        readings = on_days(self.readings.read(), nearby).join(touched, "store_id", "left_semi")
         affected = F.exists("changed_hours", lambda hour: (F.col("hour") - hour).between(0, _HOURS_AFFECTED - 1))
-        errors = hourly_store_errors(readings).join(touched, "store_id").where(affected)
+        errors = hourly_store_errors(on_days(self.readings.read(), nearby)).join(touched, "store_id").where(affected)
         self.errors.commit(errors.withColumn("hour_start", hour_start(F.col("hour"))), batch_id)
 
     def result(self) -> DataFrame:

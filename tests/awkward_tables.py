@@ -129,7 +129,8 @@ def _feed(chance: random.Random) -> list[dict]:
         for _ in range(400)
     ]
     return [
-        {"feed_id": number, "received_at": instant(chance.randint(0, 5)), "note": 'a, "b"\\\n é' if number % 7 else None}
+        {"feed_id": number, "received_at": instant(chance.randint(0, 5))}
+        | {"note": 'a, "b"\\\n é' if number % 7 else None}
         | dict(zip(schema.KEY, key))
         | _measures(chance, key[0], key[1])
         for number, key in enumerate(keys)
@@ -185,7 +186,8 @@ def _logs(chance: random.Random) -> list[dict]:
 def _reports() -> list[dict]:
     outdated = "dt,y_true,y_pred\n2024-02-28,9,9\n"
     return [
-        {"file_id": 10 * number + version, "file_path": f"läufe/{number} x.csv", "modified_at": instant(hours), "body": text}
+        {"file_id": 10 * number + version, "file_path": f"läufe/{number} x.csv"}
+        | {"modified_at": instant(hours), "body": text}
         for number, body in enumerate(REPORT_BODIES)
         for version, (hours, text) in enumerate([(1, outdated), (1, body), (0, outdated)])
     ]

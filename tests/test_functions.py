@@ -72,7 +72,8 @@ def test_hours_belong_to_utc_days_in_any_session_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     moments = [instant(-0.25), instant(0), instant(23.75)]
-    assert evaluate(session, "timestamp", moments, dates.date_of_hour(dates.hour_number("x"))) == [day(-1), day(0), day(0)]
+    days = evaluate(session, "timestamp", moments, dates.date_of_hour(dates.hour_number("x")))
+    assert days == [day(-1), day(0), day(0)]
 
 
 def test_nan_becomes_null_and_arrays_keep_their_shape(spark):

@@ -54,8 +54,8 @@ def test_queries_and_streams_run_from_the_command_line(spark, small_data, tmp_pa
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     pq.write_table(arrow_table(PANEL, series([1, 2])), inbox / "monday.parquet")
-    assert main(["stream", "series-state", "--compact", "--input", str(inbox), "--output", output], spark) == 0
-    assert set(finished(output)) == {"daily_totals.parquet", "tails/batch-0000000000"}
+    assert main(["stream", "series-state", "--input", str(inbox), "--output", output], spark) == 0
+    assert set(finished(output)) == {"daily_totals.parquet", "tails/batches-00000000-00000000"}
 
 
 def test_the_export_needs_a_forecast(spark, small_data, output, capsys):

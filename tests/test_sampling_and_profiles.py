@@ -80,7 +80,8 @@ def test_exact_statistics_match_numpy_across_ranges(uncoalesced):
     layout = dict.fromkeys([*columns, "single", "empty"], "double")
     described = {row[0]: row[1:] for row in describe_numeric(table(uncoalesced, layout, rows)).collect()}
     for name, x in columns.items():
-        assert described[name] == pytest.approx((998, x.mean(), x.std(ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1])))
+        quantiles = np.quantile(x, [0, 0.25, 0.5, 0.75, 1])
+        assert described[name] == pytest.approx((998, x.mean(), x.std(ddof=1), *quantiles))
     assert described["single"] == (1, 3, None, 3, 3, 3, 3, 3)
     assert described["empty"] == (0, *[None] * 7)
 

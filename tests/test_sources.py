@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError, SchemaError
 from shelfcast.schema import KEY, PANEL, PANEL_FEED, conform
+from shelfcast.sources import change_log
 from shelfcast.sources.change_log import ChangeLog
 from shelfcast.sources.day_table import DayTable
 from shelfcast.sources.reports import Report, read_csv_bodies, write_preview
@@ -46,7 +47,8 @@ def test_the_newest_finished_snapshot_is_chosen(spark, tmp_path):
         pq.write_table(arrow_table(PANEL, series([len(name)])), tmp_path / f"{name}.parquet")
     ages = {"train_sample_9": 10, "train_sample_1": 20, "train_sample_2": 20, "train_sample_5": 30, "other": 40}
     for name, modified in ages.items():
-        os.utime(tmp_path / f"{name}.parquet", (modified, modified))
+        for path in (tmp_path / f"{name}.parquet", *tmp_path.glob(f"{name}.parquet/*")):
+            os.utime(path, (modified, modified))
     assert find_snapshot(spark, str(tmp_path)).name == "train_sample_2"
     write_snapshot(panel_of(spark, series([4])), str(tmp_path), 9)
     assert values(read_snapshot(spark, str(tmp_path)), "sale_amount") == [4]
@@ -103,13 +105,14 @@ def test_a_day_table_rewrites_only_the_given_days_and_ignores_a_stopped_write(sp
     assert values(stored.read([day(1), day(9)]), "sale_amount") == [2]
 
 
-def test_a_change_log_keeps_the_latest_row_through_repeats_and_compaction(spark, output):
+def test_a_change_log_keeps_the_latest_row_through_repeats_and_folding(spark, output, monkeypatch):
+    monkeypatch.setattr(change_log, "FOLD_EVERY", 2)
     log = ChangeLog(spark, output, {"dt": "date", "sale_amount": "double"}, ["dt"])
     assert log.read().isEmpty()
-    for batch_id, sales in [(0, [1, 1, 1]), (1, [2, None]), (2, [9, 9, 9, 9])]:
+    for batch_id, sales in [(0, [1, 1, 1]), (1, [2, None]), (2, []), (3, [3]), (4, [9, 9, 9, 9]), (4, [4])]:
         log.commit(panel_of(spark, series(sales)), batch_id)
-    log.compact()
-    log.commit(panel_of(spark, series([3])), 2)
-    assert values(log.read(), "sale_amount") == [3, None, 1]
-    assert values(log.read(before=2), "sale_amount") == [2, None, 1]
+    assert values(log.read(), "sale_amount") == [4, None, 1]
+    assert values(log.read(before=4), "sale_amount") == [3, None, 1]
     assert len({Path(name).parent for name in log.read().inputFiles()}) == 2
+    unfinish(Path(output, "batches-00000000-00000003"))
+    assert values(log.read(), "sale_amount") == [4, None, 1]
