@@ -31,6 +31,7 @@ Command = Callable[[SparkSession, Options], DataFrame | None]
 
 _SNAPSHOTS = "a folder of snapshots, of which the newest is read, or one *.parquet panel"
 _TABLES = "a folder of input tables"
+_RAW_ROWS = "a folder of input tables, whose feed is read, or one *.parquet export with text dates"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -64,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--models", help="the model folder (default: models in the output folder)")
         return job
 
-    add(_load, _TABLES).add_argument("--rows", type=int, default=SAMPLE_ROWS, help="the size of the sample")
+    add(_load, _RAW_ROWS).add_argument("--rows", type=int, default=SAMPLE_ROWS, help="the size of the sample")
     for command in (_explore, _baselines, _train, _backtest):
         add(command, _SNAPSHOTS)
     add_models(add(_forecast, _SNAPSHOTS)).add_argument("--days", type=int, default=schema.HORIZON_DAYS)
@@ -74,7 +75,8 @@ def _parser() -> argparse.ArgumentParser:
         page.add_argument("--start", type=datetime.date.fromisoformat, help="the first day shown")
         page.add_argument("--end", type=datetime.date.fromisoformat, help="the last day shown")
     add(_store_panel, _SNAPSHOTS)
-    for command in (_validate, _merge_feed, _update_features, _publish_forecasts, _rank_forecasts):
+    add(_validate, _RAW_ROWS)
+    for command in (_merge_feed, _update_features, _publish_forecasts, _rank_forecasts):
         add(command, _TABLES)
 
     stream = add_models(add(_stream, "the inbox in which Parquet deliveries arrive"))
@@ -89,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(spark: SparkSession, options: Options) -> DataFrame:
     """Write a sampled snapshot of the delivered rows, a preview and a quarantine."""
-    return ingest.load_snapshot(tables.read_panel_feed(spark, options.input), options.output, options.rows)
+    return ingest.load_snapshot(tables.read_raw_rows(spark, options.input), options.output, options.rows)
 
 
 def _explore(spark: SparkSession, options: Options) -> DataFrame:
@@ -145,7 +147,7 @@ def _store_panel(spark: SparkSession, options: Options) -> None:
 
 def _validate(spark: SparkSession, options: Options) -> DataFrame:
     """Split the feed into accepted rows and a quarantine."""
-    _, rejected = ingest.validate(tables.read_panel_feed(spark, options.input), options.output)
+    _, rejected = ingest.validate(tables.read_raw_rows(spark, options.input), options.output)
     return rejected.groupBy("status").count()
 
 

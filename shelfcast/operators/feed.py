@@ -16,8 +16,8 @@ VERSION_ORDER = ("received_at", "feed_id")
 
 
 def one_row_per_delivery(feed: DataFrame) -> DataFrame:
-    """Drop resent rows."""
-    return feed.dropDuplicates(["feed_id"])
+    """Drop resent rows. Where deliveries have no id, these are the rows that are equal throughout."""
+    return feed.dropDuplicates(["feed_id"]) if "feed_id" in feed.columns else feed.distinct()
 
 
 def with_status(feed: DataFrame) -> DataFrame:

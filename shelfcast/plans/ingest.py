@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.feed import accepted_rows, one_row_per_delivery, rejected_rows
 from shelfcast.operators.sampling import SAMPLE_ROWS, sample_exact
+from shelfcast.schema import KEY
 from shelfcast.session import run_together
 from shelfcast.sources.reports import write_preview
 from shelfcast.sources.snapshots import write_snapshot
@@ -29,11 +30,11 @@ def validate(feed: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
 def load_snapshot(feed: DataFrame, output: str, size: int = SAMPLE_ROWS) -> DataFrame:
     """Write a repeatable sample of the accepted rows as a snapshot, beside a preview and the quarantine."""
-    accepted = accepted_rows(feed)
+    accepted, identity = accepted_rows(feed), ["feed_id"] if "feed_id" in feed.columns else KEY
     snapshot, *_ = run_together(
         feed.sparkSession,
-        lambda: write_snapshot(sample_exact(accepted, size, ["feed_id"]), output, size),
-        lambda: write_preview(accepted, output, "feed_id"),
+        lambda: write_snapshot(sample_exact(accepted, size, identity), output, size),
+        lambda: write_preview(accepted, output, *identity),
         lambda: quarantine(feed, output),
     )
     return snapshot

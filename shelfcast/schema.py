@@ -46,7 +46,8 @@ PANEL = {
     "hours_stock_status": "array<int>",
     **_REGRESSOR_LAYOUT,
 }
-PANEL_FEED = {"feed_id": "bigint", "received_at": "timestamp", **PANEL, "dt": "string", "note": "string"}
+RAW_PANEL = {**PANEL, "dt": "string"}
+PANEL_FEED = {"feed_id": "bigint", "received_at": "timestamp", **RAW_PANEL, "note": "string"}
 HOURLY_FEED = {
     "reading_id": "bigint",
     "received_at": "timestamp",

@@ -15,6 +15,7 @@ from shelfcast.errors import ShelfcastError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -24,6 +25,7 @@ def build_session(name: str = "shelfcast") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(NANOSECONDS_SETTING, "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",

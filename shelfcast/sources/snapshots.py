@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.missing import without_nan
 from shelfcast.operators.feed import VERSION_ORDER, newest_versions
-from shelfcast.schema import PANEL
+from shelfcast.schema import PANEL, conform
+from shelfcast.session import NANOSECONDS_SETTING
 from shelfcast.sources import files
-from shelfcast.sources.tables import scan, write_table
+from shelfcast.sources.tables import SUFFIX, write_table
 
 PREFIX = "train_sample_"
-SUFFIX = ".parquet"
+NANOSECONDS_PER_DAY = 86_400 * 10**9
 
 
 @dataclass(frozen=True, order=True)
@@ -27,7 +29,11 @@ class Snapshot:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Its rows as a panel. Where it holds several deliveries for a series and day, the newest counts."""
-        rows = without_nan(scan(spark, self.path, PANEL))
+        rows = spark.read.parquet(self.path)
+        # pandas stores days as nanosecond timestamps, which the session of the command line reads as integers.
+        if ("dt", "bigint") in rows.dtypes and spark.conf.get(NANOSECONDS_SETTING) == "true":
+            rows = rows.withColumn("dt", F.expr(f"date_from_unix_date(int(dt DIV {NANOSECONDS_PER_DAY}))"))
+        rows = without_nan(conform(rows, PANEL, self.path))
         return newest_versions(rows) if set(VERSION_ORDER) <= set(rows.columns) else rows
 
 

@@ -12,9 +12,11 @@ from shelfcast.errors import MissingInputError
 from shelfcast.functions.missing import without_nan
 from shelfcast.sources import files
 
+SUFFIX = ".parquet"
+
 
 def table_path(folder: str, table: str) -> str:
-    return f"{folder}/{table}.parquet"
+    return f"{folder}/{table}{SUFFIX}"
 
 
 def panel_path(folder: str) -> str:
@@ -38,6 +40,13 @@ def read_panel_feed(spark: SparkSession, folder: str) -> DataFrame:
     return scan(spark, table_path(folder, "panel_feed"), schema.PANEL_FEED)
 
 
+def read_raw_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The feed of a data folder, or a ``*.parquet`` export of panel rows with text dates and no delivery ids."""
+    if source.rstrip("/").endswith(SUFFIX):
+        return scan(spark, source, schema.RAW_PANEL)
+    return read_panel_feed(spark, source)
+
+
 def read_hourly_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Till readings by series and hour."""
     return _read(spark, folder, "hourly_feed", schema.HOURLY_FEED)

@@ -14,9 +14,10 @@ from shelfcast.models.boosting import BoostingParams
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.plans import backtest, dashboard, outputs, rebuild, train
 from shelfcast.queries.features import FEATURE_MATRIX_SQL
-from shelfcast.schema import PANEL
+from shelfcast.schema import PANEL, RAW_PANEL
+from shelfcast.sources.snapshots import read_snapshot
 from shelfcast.sources.tables import panel_path
-from tests.builders import arrow_table, series, values
+from tests.builders import arrow_table, delivery, series, values
 from tests.comparison import assert_same_rows, run_sql
 
 QUICK = BoostingParams(depth=2, rounds=3)
@@ -49,6 +50,14 @@ def test_a_loaded_snapshot_feeds_exploration_and_baselines(spark, awkward_data,
     }
 
 
+def test_an_export_without_delivery_ids_can_be_loaded(spark, tmp_path, output):
+    rows = [delivery(0, number, 1.0) for number in range(5)] * 2 + [delivery(0, None, sales) for sales in (1.0, 2.0)]
+    pq.write_table(arrow_table(RAW_PANEL, rows), tmp_path / "export.parquet")
+    assert main(["load", "--input", str(tmp_path / "export.parquet"), "--output", output, "--rows", "4"], spark) == 0
+    assert len(set(values(read_snapshot(spark, output), "dt"))) == 4
+    assert spark.read.parquet(f"{output}/quarantine.parquet").count() == 2
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, small_data, tmp_path, output):
     assert main(["query", "daily_totals", "--input", small_data, "--output", output], spark) == 0
     inbox = tmp_path / "inbox"

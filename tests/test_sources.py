@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError, SchemaError
 from shelfcast.schema import KEY, PANEL, PANEL_FEED, conform
+from shelfcast.session import NANOSECONDS_SETTING
 from shelfcast.sources import change_log
 from shelfcast.sources.change_log import ChangeLog
 from shelfcast.sources.day_table import DayTable
@@ -60,6 +61,15 @@ def test_a_snapshot_of_deliveries_is_read_as_their_newest_versions(spark, output
     assert values(read_snapshot(spark, output), "sale_amount") == [2]
 
 
+def test_a_snapshot_that_pandas_wrote_can_be_read(spark, tmp_path):
+    rows = arrow_table(PANEL, series([1, 2]))
+    stamped = rows.set_column(2, "dt", rows["dt"].cast("timestamp[ns]"))
+    pq.write_table(stamped, tmp_path / "train_sample_2.parquet")
+    session = spark.newSession()
+    session.conf.set(NANOSECONDS_SETTING, "true")
+    assert values(read_snapshot(session, str(tmp_path)), "dt") == [day(0), day(1)]
+
+
 def test_a_report_survives_its_round_trip_and_is_replaced_by_a_rerun(spark, output):
     rows = [(day(2), 0.1 + 0.2, ' a, "b"\\\n é '), (day(0), None, None), (day(1), -1e-300, "x")]
     layout = {name: NOTES.layout[name] for name in ("dt", "amount", "note")}
