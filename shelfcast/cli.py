@@ -85,7 +85,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with this interval between batches, such as '1 minute'")
     stream.add_argument("--lateness-days", type=int, help="close older days, for scored-totals and hourly-to-daily")
     stream.add_argument("--max-files", type=int, help="the most files that one batch takes")
-    add(_query, _TABLES).add_argument("name", choices=sorted(find_queries()), metavar="name", help="%(choices)s")
+
+    query, queries = add(_query, _TABLES), find_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {function.__doc__}" for name, function in queries.items())
     return parser
 
 

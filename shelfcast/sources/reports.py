@@ -44,7 +44,8 @@ class Report:
         """The report's rows; it must be finished, and its header must match the layout."""
         if not self.exists(spark, folder):
             raise MissingInputError(f"the report {self.name} is absent from {folder} or was not finished")
-        reader = spark.read.schema(ddl(self.layout)).options(**_DIALECT)
+        # With a null marker that never occurs, a quoted empty field stays an empty text, and only a bare one is null.
+        reader = spark.read.schema(ddl(self.layout)).options(**_DIALECT, nullValue="\0")
         return reader.csv(self.path(folder), multiLine=True, enforceSchema=False, mode="FAILFAST")
 
     def exists(self, spark: SparkSession, folder: str) -> bool:
