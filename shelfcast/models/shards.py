@@ -15,6 +15,10 @@ from shelfcast.schema import SEED, SERIES, TARGET
 
 Rounds = Sequence[int]
 
+# A proposer grows several trees in a row, each on what the last leaves over. If every tree of a pass came from a
+# shard of its own, all of them would be shaped for the same residuals.
+MAX_PROPOSERS = 16
+
 _ROUND = [("fit", pa.int64()), ("round", pa.int64())]
 TALLY = pa.schema([*_ROUND, ("leaf", pa.int64()), ("n", pa.int64()), ("total", pa.float64())])
 SHARD = pa.schema(
@@ -52,6 +56,15 @@ class Training:
     base_scores: Sequence[float]
     n_shards: int
 
+    @property
+    def n_proposers(self) -> int:
+        return min(self.n_shards, MAX_PROPOSERS)
+
+    def rounds_of(self, shard: int, fit: int, rounds: Rounds) -> Rounds:
+        """The rounds of a pass whose trees a shard proposes. Other passes and fits call on other shards."""
+        turn = (shard - rounds[0] - self.cutoff_days[fit] * self.params.rounds) % self.n_shards if rounds else 0
+        return rounds[turn :: self.n_proposers] if turn < self.n_proposers else ()
+
 
 class Shard:
     """A shard's rows in date order, so that each fit trains on a prefix of them, with one residual per fit."""
@@ -82,9 +95,9 @@ class Shard:
 
     def propose(self, rounds: Rounds) -> Iterator[tuple]:
         """Grow the trees of those ``rounds`` that fall to this shard."""
-        params, n_shards = self.params, self.training.n_shards
-        for fit, cutoff_day in enumerate(self.training.cutoff_days):
-            own_rounds = [no for no in rounds if (no + cutoff_day * params.rounds) % n_shards == self.number]
+        params = self.params
+        for fit in range(len(self.residuals)):
+            own_rounds = self.training.rounds_of(self.number, fit, rounds)
             if not own_rounds:
                 continue
             columns, residual = self._training_rows(fit)
@@ -95,8 +108,8 @@ class Shard:
                 features = np.sort(shuffled[: max(1, round(params.feature_share * len(columns)))])
                 tree = grow_tree(bins[:, rows], edges, residual[rows], features, params.depth)
                 yield fit, round_no, tree.tobytes()
-                # The shard's next tree comes after one from every shard, so the residuals move on by as many steps.
-                _step(residual, tree, columns, rows, 1 - (1 - params.rate) ** n_shards)
+                # The shard's next tree comes after one from each proposer, so residuals move on by as many steps.
+                _step(residual, tree, columns, rows, 1 - (1 - params.rate) ** self.training.n_proposers)
 
     def tally(self, fit: int, rounds: Rounds, trees: Sequence[Tree]) -> pa.RecordBatch:
         """The number of rows and the total of their residuals in each leaf, as the trees are applied in turn."""
