@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import hour_start
+from shelfcast.functions.dates import date_of_hour, hour_start
 from shelfcast.functions.missing import without_nan
 from shelfcast.operators.panel import distinct_days, on_days
 from shelfcast.operators.readings import (
@@ -17,12 +17,12 @@ from shelfcast.operators.readings import (
     winning_readings,
     with_day_summary,
 )
-from shelfcast.schema import HOURLY_FEED, HOURS_PER_DAY, KEY, KEY_LAYOUT
+from shelfcast.schema import HOURLY_FEED, KEY, KEY_LAYOUT
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.lateness import closing_days
 
 # An hour's sales enter its own error and, as the prediction, that of a day later; each stays in view for a day.
-_HOURS_AFFECTED = 2 * HOURS_PER_DAY
+_REACH_DAYS = 2
 
 
 class HourlyToDailyStream(StreamJob):
@@ -52,7 +52,7 @@ class HourlyToDailyStream(StreamJob):
 class HourlyErrorStream(StreamJob):
     """Each store's hourly sales against the same hour a day earlier, with the errors of the last 24 hours.
 
-    A revised reading replaces an earlier one, so each batch sums the hours around its readings anew.
+    A revised reading replaces an earlier one, so each batch sums the days around its readings anew.
     """
 
     layout = HOURLY_FEED
@@ -69,12 +69,13 @@ class HourlyErrorStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.readings.commit(batch, batch_id)
-        reach = _HOURS_AFFECTED // HOURS_PER_DAY
-        nearby = {day + datetime.timedelta(gap) for day in distinct_days(changed) for gap in range(-reach, reach + 1)}
-        touched = changed.groupBy("store_id").agg(F.collect_set("hour").alias("changed_hours"))
-        affected = F.exists("changed_hours", lambda hour: (F.col("hour") - hour).between(0, _HOURS_AFFECTED - 1))
-        errors = hourly_store_errors(on_days(self.readings.read(), nearby)).join(touched, "store_id").where(affected)
-        self.errors.commit(errors.withColumn("hour_start", hour_start(F.col("hour"))), batch_id)
+        gaps = [datetime.timedelta(days) for days in range(-_REACH_DAYS, _REACH_DAYS + 1)]
+        nearby = on_days(self.readings.read(), {day + gap for day in distinct_days(changed) for gap in gaps})
+        errors = hourly_store_errors(nearby).withColumns(
+            {"dt": date_of_hour(F.col("hour")), "hour_start": hour_start(F.col("hour"))}
+        )
+        affected = changed.select("store_id", F.explode(F.sequence("dt", F.date_add("dt", _REACH_DAYS))).alias("dt"))
+        self.errors.commit(errors.join(affected.distinct(), affected.columns, "left_semi"), batch_id)
 
     def result(self) -> DataFrame:
         return self.errors.read()
