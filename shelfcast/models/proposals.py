@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from shelfcast.models.trees import LEAF, NODE, Tree
@@ -14,6 +16,14 @@ _BINS = _MISSING_BIN + 1
 _MIN_LEAF_ROWS = 2
 
 
+class _OpenNode(NamedTuple):
+    """A node that may yet be split. Its histogram holds row counts and residual sums by feature and bin."""
+
+    node: int
+    rows: np.ndarray
+    histogram: np.ndarray
+
+
 def sort_order(columns: np.ndarray) -> np.ndarray:
     """The rows in rising order of each feature, missing values last."""
     return np.argsort(np.where(np.isnan(columns), np.inf, columns), axis=1)
@@ -41,50 +51,52 @@ def grow_tree(bins: np.ndarray, edges: np.ndarray, residual: np.ndarray, feature
     """Split greedily on ``features``, level by level. Children follow their parents; leaves have no value yet."""
     tree = np.zeros(2 ** (depth + 1) - 1, NODE)
     tree["left"] = tree["right"] = LEAF
-    cells = np.add(bins[features].T, np.arange(len(features)) * _BINS, order="C")
+    cells = (bins[features] + np.arange(len(features), dtype=np.uint16)[:, None] * _BINS).T.copy()
     least_gain = 1e-12 * np.square(residual).sum()
 
-    def histogram(rows: np.ndarray | slice) -> np.ndarray:
-        flat, size = cells[rows].ravel(), len(features) * _BINS
-        weights = residual[rows].repeat(len(features))
-        return np.array([np.bincount(flat, None, size), np.bincount(flat, weights, size)], float).reshape(2, -1, _BINS)
+    def with_histogram(node: int, rows: np.ndarray) -> _OpenNode:
+        flat, size = cells.take(rows, axis=0).ravel().astype(np.intp), len(features) * _BINS
+        counts, sums = np.bincount(flat, None, size), np.bincount(flat, residual[rows].repeat(len(features)), size)
+        return _OpenNode(node, rows, np.array([counts, sums], float).reshape(2, -1, _BINS))
 
-    level, n_nodes = [(0, np.arange(len(residual)), histogram(slice(None)))], 1
+    level, n_nodes = [with_histogram(0, np.arange(len(residual)))], 1
     for levels_left in range(depth - 1, -1, -1):
-        parents, level = [entry for entry in level if len(entry[1]) >= 2 * _MIN_LEAF_ROWS], []
-        choices = _best_splits(np.array([whole for _, _, whole in parents])) if parents else []
-        for (node, rows, whole), (gain, column, last_bin, missing_left) in zip(parents, choices):
+        parents, level = [entry for entry in level if len(entry.rows) >= 2 * _MIN_LEAF_ROWS], []
+        choices = _best_splits(np.array([parent.histogram for parent in parents])) if parents else []
+        for parent, (gain, column, last_bin, missing_left) in zip(parents, choices):
             if gain <= least_gain:
                 continue
-            feature = features[column]
-            tree[node] = (feature, edges[feature, last_bin], missing_left, n_nodes, n_nodes + 1, 0, 0)
+            feature, left, right = features[column], n_nodes, n_nodes + 1
+            tree[parent.node] = (feature, edges[feature, last_bin], missing_left, left, right, 0, 0)
             n_nodes += 2
             if levels_left:
-                row_bins = bins[feature].take(rows)
+                row_bins = bins[feature][parent.rows]
                 goes_left = (row_bins <= last_bin) | ((row_bins == _MISSING_BIN) & missing_left)
-                children = [(n_nodes - 2, rows.compress(goes_left)), (n_nodes - 1, rows.compress(~goes_left))]
-                small, large = sorted(children, key=lambda child: len(child[1]))
-                part = histogram(small[1])
-                level += [(*small, part), (*large, whole - part)]
+                children = [(left, parent.rows.compress(goes_left)), (right, parent.rows.compress(~goes_left))]
+                # Only the smaller child is counted; the larger one has the rest of its parent's histogram.
+                smaller, larger = sorted(children, key=lambda child: len(child[1]))
+                counted = with_histogram(*smaller)
+                level += [counted, _OpenNode(*larger, parent.histogram - counted.histogram)]
     return tree[:n_nodes]
 
 
 def _best_splits(histograms: np.ndarray) -> list[tuple[float, int, int, bool]]:
     """Each node's best gain, with its column, the last bin that goes left and the side of missing values."""
-    running = histograms.cumsum(axis=-1)
-    n, total = running[:, 0, :1, -1:], running[:, 1, :1, -1:]
-    mean = total / np.maximum(n, 1)
-    n_left, n_missing = running[:, 0, :, :-1], histograms[:, 0, :, -1:]
-    excess, missing_excess = running[:, 1, :, :-1] - mean * n_left, histograms[:, 1, :, -1:] - mean * n_missing
+    counts, sums = histograms[:, 0], histograms[:, 1]
+    n = counts[:, :1].sum(axis=-1, keepdims=True)
+    excess = sums - counts * (sums[:, :1].sum(axis=-1, keepdims=True) / n)
+    n_left, excess_left = counts.cumsum(axis=-1), excess.cumsum(axis=-1)
 
     def gains(rows: np.ndarray, deviation: np.ndarray) -> np.ndarray:
         balance = rows * (n - rows)
-        allowed = balance >= np.maximum(_MIN_LEAF_ROWS * (n - _MIN_LEAF_ROWS), 1)
-        return (allowed * deviation * deviation / np.maximum(balance, 1)).reshape(len(n), -1)
-
-    sides = np.concatenate([gains(n_left, excess), gains(n_left + n_missing, excess + missing_excess)], axis=1)
-    node, best = np.arange(len(n)), sides.argmax(axis=1)
-    side, column, last_bin = np.unravel_index(best, (2, *n_left.shape[1:]))
+        balance[balance < _MIN_LEAF_ROWS * (n - _MIN_LEAF_ROWS)] = np.inf
+        return (deviation * deviation / balance).reshape(len(n), -1)
+
+    # The bin of missing values comes last, so the running sums put it on the right unless it is added to them.
+    with_missing = gains(n_left + counts[..., _MISSING_BIN:], excess_left + excess[..., _MISSING_BIN:])
+    sides = np.concatenate([gains(n_left, excess_left), with_missing], axis=1)
+    node, best, n = np.arange(len(n)), sides.argmax(axis=1), n.ravel()
+    side, column, last_bin = np.unravel_index(best, (2, *counts.shape[1:]))
     # A node that met no missing value sends later ones to its larger child.
-    missing_left = np.where(n_missing[node, column, 0] > 0, side == 1, 2 * n_left[node, column, last_bin] >= n.ravel())
-    return list(zip(sides[node, best] * n.ravel(), column.tolist(), last_bin.tolist(), missing_left.tolist()))
+    missing_left = np.where(counts[node, column, _MISSING_BIN] > 0, side == 1, 2 * n_left[node, column, last_bin] >= n)
+    return list(zip(sides[node, best] * n, column.tolist(), last_bin.tolist(), missing_left.tolist()))

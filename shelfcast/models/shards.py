@@ -150,5 +150,5 @@ def _step(
     """Tally ``rows`` by leaf, then shrink the residuals by ``rate`` times their leaf's mean in this shard."""
     leaf, size = leaf_of(tree, columns).astype(np.intp), len(leaves(tree))
     n, total = np.bincount(leaf[rows], None, size), np.bincount(leaf[rows], residual[rows], size).astype(float)
-    residual -= (rate * total / np.maximum(n, 1)).take(leaf)
+    residual -= (rate * total / np.maximum(n, 1)).take(leaf, mode="clip")
     return n, total

@@ -38,25 +38,30 @@ def leaves(tree: Tree) -> np.ndarray:
 
 def leaf_of(tree: Tree, columns: np.ndarray) -> np.ndarray:
     """For each row, the index among :func:`leaves` of the leaf in which it ends."""
-    nodes = tree.tolist()
-    index = (np.cumsum(tree["left"] == LEAF) - 1).astype(np.min_scalar_type(len(tree) // 2))[:, None]
+    feature, missing_left, left, right = (tree[name].tolist() for name in ("feature", "missing_left", "left", "right"))
+    threshold, values = tree["threshold"].astype(columns.dtype), list(columns)
+    index = {node: number for number, node in enumerate(leaves(tree).tolist())}
 
-    def descend(node: int) -> np.ndarray:
-        feature, threshold, missing_left, left, right, _, _ = nodes[node]
-        if left == LEAF:
+    def descend(node: int) -> np.ndarray | int:
+        if node in index:
             return index[node]
         # NaN fails every comparison, so the side that takes missing values is the default.
-        if missing_left:
-            default, other, turns = descend(left), descend(right), columns[feature] >= threshold
+        if missing_left[node]:
+            default, other, turns = descend(left[node]), descend(right[node]), values[feature[node]] >= threshold[node]
         else:
-            default, other, turns = descend(right), descend(left), columns[feature] < threshold
-        return default + turns.view(np.uint8) * (other - default)
+            default, other, turns = descend(right[node]), descend(left[node]), values[feature[node]] < threshold[node]
+        # This is np.where(turns, other, default), in steps that the processor can run on many rows at once.
+        chosen = turns.view(np.uint8) if len(index) <= 256 else turns.astype(np.uint32)
+        chosen *= other ^ default
+        chosen ^= default
+        return chosen
 
     return descend(0) if len(tree) > 1 else np.zeros(columns.shape[1], np.uint8)
 
 
 def predict(tree: Tree, columns: np.ndarray) -> np.ndarray:
-    return tree["value"][leaves(tree)].take(leaf_of(tree, columns))
+    """What the tree adds to each row's prediction. Nothing is ever clipped; that mode is merely the fastest."""
+    return tree["value"][leaves(tree)].take(leaf_of(tree, columns), mode="clip")
 
 
 def with_leaf_means(tree: Tree, sums: np.ndarray, counts: np.ndarray, rate: float) -> Tree:
