@@ -31,7 +31,10 @@ def size_of_earlier_ranges(size: str, within: Sequence[str] = ()) -> Column:
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each ``within`` group, however large, from 1 in an ``order`` that has no ties."""
+    """Number the rows from 1 in an ``order`` that has no ties.
+
+    The numbering restarts in each group, however large, of the ``within`` columns, which must not be null.
+    """
     ranged = sorted_ranges(rows, [*within, *order])
     sizes = ranged.groupBy(*within, RANGE).agg(F.count("*").alias("size"), F.min("_row").alias("first"))
     shifts = sizes.select(*within, RANGE, (size_of_earlier_ranges("size", within) - F.col("first")).alias("_shift"))

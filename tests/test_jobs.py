@@ -14,10 +14,10 @@ from shelfcast.models.boosting import BoostingParams
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.plans import backtest, dashboard, outputs, rebuild, train
 from shelfcast.queries.features import FEATURE_MATRIX_SQL
-from shelfcast.schema import PANEL, RAW_PANEL
+from shelfcast.schema import ISSUED_FORECASTS, PANEL, PANEL_FEED, RAW_PANEL
 from shelfcast.sources.snapshots import read_snapshot
 from shelfcast.sources.tables import panel_path
-from tests.builders import arrow_table, delivery, series, values
+from tests.builders import arrow_table, day, delivery, series, values
 from tests.comparison import assert_same_rows, run_sql
 
 QUICK = BoostingParams(depth=2, rounds=3)
@@ -67,6 +67,27 @@ def test_queries_and_streams_run_from_the_command_line(spark, small_data, tmp_pa
     assert set(finished(output)) == {"daily_totals.parquet", "tails/batches-00000000-00000000"}
 
 
+@pytest.mark.parametrize(
+    ("job", "published"),
+    [
+        ("validate", {"accepted.parquet", "quarantine.parquet"}),
+        ("store-panel", {"demand_panel.parquet"}),
+        ("merge-feed", {"panel", "panel_quarantine"}),
+        ("update-features", {"features"}),
+        ("publish-forecasts", {"latest_forecasts"}),
+        ("rank-forecasts", {"forecast_leaderboard"}),
+    ],
+)
+def test_table_jobs_run_from_the_command_line(spark, tmp_path, output, job, published):
+    run = series([0], model_label="champion", origin_dt=day(-1), pred=1.0)
+    pq.write_table(arrow_table(PANEL, series([1, 2])), tmp_path / "demand_panel.parquet")
+    pq.write_table(arrow_table(PANEL_FEED, [delivery(1, 2, 3.0)]), tmp_path / "panel_feed.parquet")
+    pq.write_table(arrow_table(ISSUED_FORECASTS, run), tmp_path / "issued_forecasts.parquet")
+    source = panel_path(str(tmp_path)) if job == "store-panel" else str(tmp_path)
+    assert main([job, "--input", source, "--output", output], spark) == 0
+    assert {child.name for child in Path(output).iterdir()} == published
+
+
 def test_the_export_needs_a_forecast(spark, small_data, output, capsys):
     assert main(["export", "--input", panel_path(small_data), "--output", output], spark) == 1
     assert "forecast_total is absent" in capsys.readouterr().err
