@@ -36,11 +36,14 @@ METADATA = {name: kind for name, kind in SAVED_MODELS.items() if name != "folder
 
 @dataclass(frozen=True)
 class ModelCatalog:
+    """The metadata of some models, one row each, and the nodes of their trees."""
+
     models: DataFrame
     nodes: DataFrame
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_folder: str) -> ModelCatalog:
+        """The models in the tables of a data folder."""
         return cls(
             scan(spark, table_path(data_folder, "saved_models"), SAVED_MODELS),
             scan(spark, table_path(data_folder, "model_nodes"), MODEL_NODES),
@@ -66,6 +69,7 @@ class ModelCatalog:
         )
 
     def in_folder(self, folder: str) -> ModelCatalog:
+        """Only the models of one folder."""
         return ModelCatalog(self.models.where(F.col("folder") == folder), self.nodes)
 
     def checked(self, features: Sequence[str] = FEATURES) -> DataFrame:

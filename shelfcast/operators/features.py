@@ -21,6 +21,7 @@ HOURLY_COLUMNS = ("hours_sale_len", "hours_sale_sum", "hours_sale_mean", "hours_
 
 
 def with_calendar_features(rows: DataFrame) -> DataFrame:
+    """Add the weekday, weekend flag and month of ``dt``."""
     return rows.withColumns(calendar_features("dt"))
 
 
@@ -73,9 +74,12 @@ def build_features(panel: DataFrame, *, leak_free: bool = False) -> DataFrame:
     return days.withColumns(lag_features() | rolling_features(include_current=False) | previous)
 
 
-def is_warmup(features: Sequence[str] = HISTORY_FEATURES) -> Column:
-    """Whether a row lacks one of its history features, as the first seven of every series do."""
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in features))
+def is_warmup() -> Column:
+    """Whether a row lacks one of its history features, as the first seven of every series do.
+
+    Every rolling mean covers the previous row, so the lags alone decide, and no mean is computed just for this.
+    """
+    return F.expr(" OR ".join(f"lag_{lag} IS NULL" for lag in LAGS))
 
 
 def refreshed_features(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -64,6 +64,7 @@ def feature_matrix(panel: DataFrame, *, leak_free: bool = False, holdout_days: i
 
 
 def drop_warmup(features: DataFrame) -> DataFrame:
+    """The rows that have all their lags and rolling means."""
     return features.where(~is_warmup())
 
 
@@ -89,15 +90,15 @@ def last_usable_day(panel: DataFrame) -> datetime.date | None:
     recent = labelled(panel).where(F.col("dt") >= F.date_sub(end, reach)).groupBy(*SERIES).agg(days_seen)
     if not recent.where(F.bit_count("days") > reach).isEmpty():
         return last_day
-    return _with_warmup_flag(panel).where(~F.col("_warmup")).agg(F.max("dt")).first()[0]
+    return drop_warmup(_with_lags(panel)).agg(F.max("dt")).first()[0]
 
 
 def split_summary(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Rows, series, unlabelled rows and date span of the warm-up, the training rows and the holdout."""
     cutoff = F.date_sub(date_literal(last_usable_day(panel)), holdout_days)
-    split = F.when(F.col("_warmup"), WARMUP).otherwise(holdout_split(cutoff)).alias("split")
+    split = F.when(is_warmup(), WARMUP).otherwise(holdout_split(cutoff)).alias("split")
     per_series = (
-        _with_warmup_flag(panel)
+        _with_lags(panel)
         .groupBy(*SERIES, split)
         .agg(*span_columns(), F.count_if(F.col(TARGET).isNull()).alias("n_unlabelled"))
     )
@@ -115,7 +116,5 @@ def split_summary(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFra
     )
 
 
-def _with_warmup_flag(panel: DataFrame) -> DataFrame:
-    """Every rolling mean covers the previous row, so the lags alone decide which rows are warm-up."""
-    lags = lag_features()
-    return one_row_per_day(panel).withColumns(lags).withColumn("_warmup", is_warmup(list(lags)))
+def _with_lags(panel: DataFrame) -> DataFrame:
+    return one_row_per_day(panel).withColumns(lag_features())
