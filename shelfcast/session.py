@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.errors import ShelfcastError
 
@@ -66,10 +67,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a narrow join side now, and mark it for broadcast if it proves small; otherwise the join shuffles."""
+def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS, size: Column | None = None) -> DataFrame:
+    """Compute a join side now, and mark it for broadcast if it proves small; otherwise the join shuffles.
+
+    ``limit`` bounds the number of narrow rows. Where rows vary in width, it bounds the sum of their ``size``.
+    """
     rows = checkpoint(rows)
-    return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
+    total = rows.count() if size is None else rows.agg(F.sum(size)).first()[0] or 0
+    return rows.hint("broadcast") if total <= limit else rows
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
