@@ -22,12 +22,12 @@ def one_row_per_day(panel: DataFrame) -> DataFrame:
     return panel.dropDuplicates(list(KEY))
 
 
-def one_wide_row_per_day(panel: DataFrame) -> DataFrame:
+def one_wide_row_per_day(panel: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """:func:`one_row_per_day` for work that keeps the hourly arrays, which an aggregate would unpack slot by slot.
 
     Spark applies the limit of one row per key before the shuffle as well, so here too copies do not travel.
     """
-    copy_no = F.row_number().over(Window.partitionBy(*KEY).orderBy("dt"))
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy("dt"))
     return panel.withColumn("_copy_no", copy_no).where(F.col("_copy_no") == 1).drop("_copy_no")
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.missing import without_nan
 from shelfcast.operators.feed import accepted_rows, one_row_per_delivery, rejected_rows
+from shelfcast.operators.panel import one_wide_row_per_day
 from shelfcast.operators.sampling import SAMPLE_ROWS, sample_exact
 from shelfcast.schema import KEY
 from shelfcast.session import run_together
@@ -28,12 +30,17 @@ def validate(feed: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def load_snapshot(feed: DataFrame, output: str, size: int = SAMPLE_ROWS) -> DataFrame:
-    """Write a repeatable sample of the accepted rows as a snapshot, beside a preview and the quarantine."""
-    accepted, identity = accepted_rows(feed), ["feed_id"] if "feed_id" in feed.columns else KEY
+def load_snapshot(feed: DataFrame, output: str, size: int | None = SAMPLE_ROWS) -> DataFrame:
+    """Write a repeatable sample of the accepted rows, or all, as a snapshot, beside a preview and a quarantine."""
+    accepted = without_nan(accepted_rows(feed), slots=True)
+    identity = ["feed_id"] if "feed_id" in feed.columns else KEY
+
+    def chosen() -> DataFrame:
+        return one_wide_row_per_day(accepted, identity) if size is None else sample_exact(accepted, size, identity)
+
     snapshot, *_ = run_together(
         feed.sparkSession,
-        lambda: write_snapshot(sample_exact(accepted, size, identity), output, size),
+        lambda: write_snapshot(chosen(), output, "all" if size is None else size),
         lambda: write_preview(accepted, output, *identity),
         lambda: quarantine(feed, output),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SchemaError
@@ -65,10 +65,26 @@ FEATURE_ROWS = {
     **dict.fromkeys(HOURLY_FEATURES, "double"),
     "sale_amount": "double",
 }
+FEATURE_TABLE = {
+    **FEATURE_ROWS,
+    **{name: PANEL_FEED[name] for name in ("city_id", "first_category_id", "feed_id", "received_at")},
+    "hours_sale_len": "int",
+    "hours_sale_sum": "double",
+}
 ISSUED_FORECASTS = {**KEY_LAYOUT, "model_label": "string", "origin_dt": "date", "pred": "double"}
 PLANNED_REGRESSORS = {"plan_id": "bigint", "planned_at": "timestamp", **KEY_LAYOUT, **_REGRESSOR_LAYOUT}
 BACKTEST_LOG = {"run_id": "bigint", "dt": "date", "y_true": "double", "y_pred": "double", "logged_at": "timestamp"}
 REPORT_FILES = {"file_id": "bigint", "file_path": "string", "modified_at": "timestamp", "body": "string"}
+ADDITIVE_MODELS = {
+    "model_id": "bigint",
+    "published_at": "timestamp",
+    "store_id": "bigint",
+    "start_dt": "date",
+    "intercept": "double",
+    "slope": "double",
+    "changepoints": "array<struct<dt:date,slope_change:double>>",
+    **dict.fromkeys(("weekday_effects", "centers", "coefficients"), "array<double>"),
+}
 SAVED_MODELS = {
     "model_name": "string",
     "folder": "string",
@@ -92,6 +108,9 @@ MODEL_NODES = {
     "leaf_value": "double",
 }
 
+# Only the reports by city use this column, so a table may lack it.
+OPTIONAL_COLUMNS = ("city_id",)
+
 # Other writers store the same data in other widths; these are cast rather than refused.
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 _NUMBERS = (*_INTEGERS, "float", "double")
@@ -113,19 +132,28 @@ def ddl(layout: Layout) -> str:
 def conform(rows: DataFrame, layout: Layout, table: str) -> DataFrame:
     """Give ``rows`` the types of ``layout``, or raise one error that names every absent or mistyped column.
 
-    Columns beyond the layout pass through.
+    Columns beyond the layout pass through, and absent optional ones are null. Fractional slots of an integer array are
+    rounded up, so that a stock status above 0 stays above 0.
     """
     found = dict(rows.dtypes)
     problems, casts = [], {}
     for name, wanted in layout.items():
-        if name not in found:
+        if name in OPTIONAL_COLUMNS and name not in found:
+            casts[name] = F.lit(None).cast(wanted)
+        elif name not in found:
             problems.append(f"column {name} is absent")
         elif found[name] == wanted:
             continue
         elif found[name] in _CASTABLE.get(wanted, ()):
             casts[name] = F.col(name).cast(wanted)
+        elif wanted == "array<int>" and found[name] in _CASTABLE["array<double>"]:
+            casts[name] = F.transform(name, _rounded_up)
         else:
             problems.append(f"column {name} is {found[name]}, not {wanted}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     return rows.withColumns(casts) if casts else rows
+
+
+def _rounded_up(slot: Column) -> Column:
+    return F.when(~F.isnan(slot), F.ceil(slot).try_cast("int"))

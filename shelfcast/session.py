@@ -18,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 MAX_BROADCAST_ROWS = 100_000
+ACTIONS_AT_ONCE = 8
 
 
 def build_session(name: str = "shelfcast") -> SparkSession:
@@ -67,14 +68,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS, size: Column | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, limit: int | None = None, size: Column | None = None) -> DataFrame:
     """Compute a join side now, and mark it for broadcast if it proves small; otherwise the join shuffles.
 
     ``limit`` bounds the number of narrow rows. Where rows vary in width, it bounds the sum of their ``size``.
     """
     rows = checkpoint(rows)
     total = rows.count() if size is None else rows.agg(F.sum(size)).first()[0] or 0
-    return rows.hint("broadcast") if total <= limit else rows
+    return rows.hint("broadcast") if total <= (limit or MAX_BROADCAST_ROWS) else rows
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -84,6 +85,6 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -43,20 +43,16 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days that occur in them."""
-        number = 1 + max((int(version.name.partition("=")[2]) for version in self._versions()), default=0)
-        rows.hint("rebalance", "dt").write.parquet(f"{self.path}/version={number:08d}", partitionBy="dt")
+        rows.hint("rebalance", "dt").write.parquet(files.new_version(self.spark, self.path), partitionBy="dt")
         self._schema = rows.schema.toNullable()
 
     def _reader(self):
         return self.spark.read.option("basePath", self.path)
 
-    def _versions(self) -> list[files.Entry]:
-        return [child for child in files.children(self.spark, self.path) if child.name.startswith("version=")]
-
     def _day_folders(self) -> dict[str, str]:
         return {
             day.name.removeprefix("dt="): day.path
-            for version in self._versions()
+            for version in files.versions(self.spark, self.path)
             if files.is_finished(self.spark, version.path)
             for day in files.children(self.spark, version.path)
             if day.name.startswith("dt=")

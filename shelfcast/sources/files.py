@@ -1,4 +1,8 @@
-"""Folder listings through Hadoop's file system, so that every path Spark can read works here too."""
+"""Folder listings through Hadoop's file system, so that every path Spark can read works here too.
+
+Nothing is ever overwritten. Each write of an output goes to a new folder ``<output>/version=<n>``, and readers take
+the newest finished one, so a writer that fails leaves the last good version in place.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import SparkSession
 
 # Spark writes this file last, once every part of an output is in place.
 SUCCESS_MARKER = "_SUCCESS"
+VERSION_PREFIX = "version="
 
 
 class Entry(NamedTuple):
@@ -32,21 +37,31 @@ def children(spark: SparkSession, folder: str) -> list[Entry]:
 
 
 def finished_at(spark: SparkSession, output: str) -> int | None:
-    """When Spark finished writing ``output``, in milliseconds; None if it is absent or half-written."""
-    marker = entry(spark, f"{output}/{SUCCESS_MARKER}")
-    return marker and marker.modified_ms
+    """When the :func:`newest_version` of ``output`` was finished, in milliseconds; None if there is none."""
+    version = newest_version(spark, output)
+    return version and entry(spark, f"{version}/{SUCCESS_MARKER}").modified_ms
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing this very folder."""
+    return entry(spark, f"{folder}/{SUCCESS_MARKER}") is not None
+
+
+def versions(spark: SparkSession, output: str) -> list[Entry]:
+    """The versions of an output, finished or not, oldest first."""
+    return [child for child in children(spark, output) if child.name.startswith(VERSION_PREFIX)]
 
 
-def is_finished(spark: SparkSession, output: str) -> bool:
-    return finished_at(spark, output) is not None
+def new_version(spark: SparkSession, output: str) -> str:
+    """The unused path for the next version of an output. An output has one writer at a time."""
+    last = max((int(version.name.removeprefix(VERSION_PREFIX)) for version in versions(spark, output)), default=0)
+    return f"{output}/{VERSION_PREFIX}{last + 1:08d}"
 
 
-def move_into(spark: SparkSession, source: Entry, folder: str) -> None:
-    """Move an entry into ``folder``, which is created if need be."""
-    system, target = _locate(spark, f"{folder}/{source.name}")
-    system.mkdirs(target.getParent())
-    if not system.rename(_locate(spark, source.path)[1], target):
-        raise OSError(f"could not move {source.path} into {folder}")
+def newest_version(spark: SparkSession, output: str) -> str | None:
+    """The newest finished version, or ``output`` itself if another writer finished it without versions; else None."""
+    candidates = [*(version.path for version in reversed(versions(spark, output))), output]
+    return next((folder for folder in candidates if is_finished(spark, folder)), None)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -16,7 +16,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 @dataclass(frozen=True)
 class Report:
-    """A named report: a folder of CSV parts with headers that, taken by name, hold the rows in ``order``."""
+    """A named report: each version is a folder of CSV parts with headers that, by name, hold the rows in ``order``."""
 
     name: str
     layout: Layout
@@ -36,20 +36,22 @@ class Report:
         return rows.select(*(values[name].cast(data_type).alias(name) for name, data_type in self.layout.items()))
 
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Replace the report in ``folder`` and return it as read back. Nulls are written as empty fields."""
-        self.conform(rows).orderBy(*self.order).write.options(**_DIALECT).csv(self.path(folder), mode="overwrite")
+        """Publish a new version in ``folder`` and return it as read back. Nulls are written as empty fields."""
+        version = files.new_version(rows.sparkSession, self.path(folder))
+        self.conform(rows).orderBy(*self.order).write.options(**_DIALECT).csv(version)
         return self.read(rows.sparkSession, folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The report's rows; it must be finished, and its header must match the layout."""
-        if not self.exists(spark, folder):
+        """The rows of the newest finished version, whose header must match the layout."""
+        version = files.newest_version(spark, self.path(folder))
+        if version is None:
             raise MissingInputError(f"the report {self.name} is absent from {folder} or was not finished")
         # With a null marker that never occurs, a quoted empty field stays an empty text, and only a bare one is null.
         reader = spark.read.schema(ddl(self.layout)).options(**_DIALECT, nullValue="\0")
-        return reader.csv(self.path(folder), multiLine=True, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(version, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
     def exists(self, spark: SparkSession, folder: str) -> bool:
-        return files.is_finished(spark, self.path(folder))
+        return files.newest_version(spark, self.path(folder)) is not None
 
 
 def write_report(rows: DataFrame, folder: str, name: str, *order: str) -> DataFrame:

@@ -5,18 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.missing import without_nan
 from shelfcast.operators.feed import VERSION_ORDER, newest_versions
-from shelfcast.schema import PANEL, conform
-from shelfcast.session import NANOSECONDS_SETTING
+from shelfcast.schema import PANEL
 from shelfcast.sources import files
-from shelfcast.sources.tables import SUFFIX, write_table
+from shelfcast.sources.tables import SUFFIX, scan, write_table
 
 PREFIX = "train_sample_"
-NANOSECONDS_PER_DAY = 86_400 * 10**9
 
 
 @dataclass(frozen=True, order=True)
@@ -29,16 +26,12 @@ class Snapshot:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Its rows as a panel. Where it holds several deliveries for a series and day, the newest counts."""
-        rows = spark.read.parquet(self.path)
-        # pandas stores days as nanosecond timestamps, which the session of the command line reads as integers.
-        if ("dt", "bigint") in rows.dtypes and spark.conf.get(NANOSECONDS_SETTING) == "true":
-            rows = rows.withColumn("dt", F.expr(f"date_from_unix_date(int(dt DIV {NANOSECONDS_PER_DAY}))"))
-        rows = without_nan(conform(rows, PANEL, self.path))
+        rows = without_nan(scan(spark, self.path, PANEL))
         return newest_versions(rows) if set(VERSION_ORDER) <= set(rows.columns) else rows
 
 
 def write_snapshot(rows: DataFrame, folder: str, label: int | str) -> DataFrame:
-    """Write ``rows`` as the snapshot of that label, replacing an earlier one, and return them as stored."""
+    """Write ``rows`` as the newest version of the snapshot of that label, and return them as stored."""
     return write_table(rows, folder, f"{PREFIX}{label}")
 
 
@@ -47,13 +40,12 @@ def find_snapshot(spark: SparkSession, source: str) -> Snapshot:
 
     A snapshot folder dates from the moment at which Spark marked it finished, so a stopped writer is never read.
     """
-    if source.rstrip("/").endswith(SUFFIX) and (pinned := files.entry(spark, source)):
+    pinned = source.rstrip("/").endswith(SUFFIX) and files.entry(spark, source)
+    # Other tools write Parquet folders without a mark; only those of this library must have one.
+    if pinned and not pinned.name.startswith(PREFIX) and not files.versions(spark, source):
         return Snapshot(pinned.modified_ms, pinned.name.removesuffix(SUFFIX), pinned.path)
-    found = [
-        Snapshot(modified, child.name.removesuffix(SUFFIX), child.path)
-        for child in files.children(spark, source)
-        if child.name.startswith(PREFIX) and (modified := _finished_at(spark, child)) is not None
-    ]
+    named = [pinned] if pinned else [child for child in files.children(spark, source) if child.name.startswith(PREFIX)]
+    found = [snapshot for child in named if (snapshot := _if_finished(spark, child))]
     if not found:
         raise MissingInputError(f"there is no finished {PREFIX}* snapshot in {source}; run the load job first")
     return max(found)
@@ -64,7 +56,9 @@ def read_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return find_snapshot(spark, source).read(spark)
 
 
-def _finished_at(spark: SparkSession, snapshot: files.Entry) -> int | None:
-    if snapshot.is_folder:
-        return files.finished_at(spark, snapshot.path)
-    return snapshot.modified_ms if snapshot.name.endswith(SUFFIX) else None
+def _if_finished(spark: SparkSession, found: files.Entry) -> Snapshot | None:
+    name = found.name.removesuffix(SUFFIX)
+    if not found.is_folder:
+        return Snapshot(found.modified_ms, name, found.path) if found.name.endswith(SUFFIX) else None
+    version = files.newest_version(spark, found.path)
+    return version and Snapshot(files.finished_at(spark, version), name, version)

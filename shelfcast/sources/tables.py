@@ -5,14 +5,19 @@ Each table is a Parquet file or folder named ``<table>.parquet``. Rows come as s
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast import schema
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.missing import without_nan
+from shelfcast.session import NANOSECONDS_SETTING
 from shelfcast.sources import files
 
 SUFFIX = ".parquet"
+NANOSECONDS_PER_DAY = 86_400 * 10**9
 
 
 def table_path(folder: str, table: str) -> str:
@@ -25,9 +30,19 @@ def panel_path(folder: str) -> str:
 
 def scan(spark: SparkSession, path: str, layout: schema.Layout) -> DataFrame:
     """Read Parquet that must exist and have the columns of ``layout``."""
-    if files.entry(spark, path) is None:
+    return schema.conform(read_parquet(spark, path), layout, path)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or folder; of a table with versions, the newest finished one."""
+    found = files.newest_version(spark, path) if files.versions(spark, path) else files.entry(spark, path) and path
+    if found is None:
         raise MissingInputError(f"there is no table at {path}")
-    return schema.conform(spark.read.parquet(path), layout, path)
+    rows = spark.read.parquet(found)
+    # pandas stores days as nanosecond timestamps, which the session of the command line reads as integers.
+    if ("dt", "bigint") in rows.dtypes and spark.conf.get(NANOSECONDS_SETTING) == "true":
+        return rows.withColumn("dt", F.expr(f"date_from_unix_date(int(dt DIV {NANOSECONDS_PER_DAY}))"))
+    return rows
 
 
 def read_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,10 +56,33 @@ def read_panel_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_raw_rows(spark: SparkSession, source: str) -> DataFrame:
-    """The feed of a data folder, or a ``*.parquet`` export of panel rows with text dates and no delivery ids."""
-    if source.rstrip("/").endswith(SUFFIX):
-        return scan(spark, source, schema.RAW_PANEL)
-    return read_panel_feed(spark, source)
+    """The feed of a data folder, or one ``*.parquet`` export of panel rows without delivery ids."""
+    return read_exports(spark, source) if source.rstrip("/").endswith(SUFFIX) else read_panel_feed(spark, source)
+
+
+def read_exports(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of one ``*.parquet`` export of the panel, or of all in a folder, with ``dt`` as text to be validated.
+
+    Columns are matched by name. Each export may have its days as dates, zoneless timestamps or text.
+    """
+    paths = [source]
+    if not source.rstrip("/").endswith(SUFFIX):
+        paths = [child.path for child in files.children(spark, source) if child.name.endswith(SUFFIX)]
+    if not paths:
+        raise MissingInputError(f"there is no *{SUFFIX} export in {source}")
+
+    def read(path: str) -> DataFrame:
+        rows = read_parquet(spark, path)
+        if dict(rows.dtypes).get("dt") in ("date", "timestamp_ntz"):
+            rows = rows.withColumn("dt", F.col("dt").cast("date").cast("string"))
+        return schema.conform(rows, schema.RAW_PANEL, path)
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read, paths))
+
+
+def read_additive_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The published additive models, one row per version of a store's model."""
+    return _read(spark, folder, "additive_models", schema.ADDITIVE_MODELS)
 
 
 def read_hourly_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +111,9 @@ def read_report_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
-    """Replace the named table in ``folder`` and return it as stored."""
-    path = table_path(folder, table)
-    rows.write.parquet(path, mode="overwrite")
+    """Publish a new version of the named table in ``folder`` and return it as stored."""
+    path = files.new_version(rows.sparkSession, table_path(folder, table))
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from shelfcast import schema
-from tests.builders import NAN, arrow_table, day, instant
+from tests.builders import NAN, arrow_table, day, instant, store_model
 
 LAST_DAY = 70
 SERIES_DAYS = {
@@ -77,12 +77,29 @@ def write_awkward_tables(folder: Path) -> str:
         "report_files": (schema.REPORT_FILES, _reports()),
         "saved_models": (schema.SAVED_MODELS, models),
         "model_nodes": (schema.MODEL_NODES, nodes),
+        "additive_models": (schema.ADDITIVE_MODELS, _store_models()),
     }
     for name, (layout, rows) in tables.items():
         pq.write_table(arrow_table(layout, chance.sample(rows, len(rows))), folder / f"{name}.parquet")
     return str(folder)
 
 
+def _store_models() -> list[dict]:
+    bends = [{"dt": day(number), "slope_change": 0.25} for number in (LAST_DAY + 9, 5, 5, 999)]
+    flaws = [
+        {"slope": NAN},
+        {"start_dt": None},
+        {"changepoints": None},
+        *({"changepoints": [bend]} for bend in (None, {"slope_change": 1.0}, {"dt": day(1), "slope_change": NAN})),
+        {"weekday_effects": [0] * 6},
+        {"centers": [0] * 6 + [None]},
+        {"coefficients": [0] * 6 + [NAN]},
+    ]
+    sound = [store_model(number, store, changepoints=bends) for number, store in enumerate([1, 1, -2, 10, 404, None])]
+    flawed = [store_model(20 + number, 1, hours=9, **flaw) for number, flaw in enumerate(flaws)]
+    return [*sound, store_model(10, 1, hours=-1), store_model(11, 9), *flawed]
+
+
 def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
     """Some rows come twice, and one makes up a third of the table."""
     return rows + chance.sample(rows, len(rows) // 20) + [rows[len(rows) // 2]] * (len(rows) // 2)

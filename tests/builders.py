@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.ensemble import PLAIN, BoostedModel
 from shelfcast.models.trees import LEAF, NODE
-from shelfcast.schema import FEATURE_ROWS, FEATURES, PANEL, Layout
+from shelfcast.schema import ADDITIVE_MODELS, FEATURE_ROWS, FEATURES, PANEL, Layout
 
 MONDAY = datetime.date(2024, 1, 1)
 NAN = float("nan")
@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "array<double>": pa.list_(pa.float64()),
     "array<int>": pa.list_(pa.int32()),
     "array<string>": pa.list_(pa.string()),
+    ADDITIVE_MODELS["changepoints"]: pa.list_(pa.struct({"dt": pa.date32(), "slope_change": pa.float64()})),
 }
 
 
@@ -65,6 +66,14 @@ def delivery(feed_id: int, on: int | str | None, sales: float | None, hours: flo
     return {"feed_id": feed_id, "received_at": instant(hours), **key, "sale_amount": sales, **columns}
 
 
+def store_model(model_id: int, store: int | None, hours: float = 0, **terms) -> dict:
+    """A published additive model that starts at 100 on day 0 and rises by 1 a day; Tuesdays add 1, and so on."""
+    identity = {"model_id": model_id, "published_at": instant(hours), "store_id": store}
+    trend = {"start_dt": day(0), "intercept": 100.0, "slope": 1.0, "changepoints": []}
+    effects = {"weekday_effects": list(range(7)), "centers": [0.5] * 7, "coefficients": [-10, 0, 0, 2, 0, 0, 4]}
+    return identity | trend | effects | terms
+
+
 def planted_rows(n_series: int = 60, n_days: int = 50) -> list[dict]:
     """Feature rows whose sales follow ``lag_1``, a price cut and a missing rain gauge; the rest is noise."""
     random = np.random.default_rng(7)

@@ -22,7 +22,7 @@ NOTES = Report("notes", {"dt": "date", "amount": "double", "note": "string", "sp
 
 def unfinish(folder: str | Path) -> None:
     """Make an output look as if its writer had been stopped."""
-    Path(folder, "_SUCCESS").unlink()
+    max(Path(folder).rglob("_SUCCESS")).unlink()
 
 
 def test_one_error_names_every_absent_or_mistyped_column(spark):
@@ -48,13 +48,32 @@ def test_the_newest_finished_snapshot_is_chosen(spark, tmp_path):
         pq.write_table(arrow_table(PANEL, series([len(name)])), tmp_path / f"{name}.parquet")
     ages = {"train_sample_9": 10, "train_sample_1": 20, "train_sample_2": 20, "train_sample_5": 30, "other": 40}
     for name, modified in ages.items():
-        for path in (tmp_path / f"{name}.parquet", *tmp_path.glob(f"{name}.parquet/*")):
+        for path in (tmp_path / f"{name}.parquet", *tmp_path.glob(f"{name}.parquet/**/*")):
             os.utime(path, (modified, modified))
     assert find_snapshot(spark, str(tmp_path)).name == "train_sample_2"
     write_snapshot(panel_of(spark, series([4])), str(tmp_path), 9)
     assert values(read_snapshot(spark, str(tmp_path)), "sale_amount") == [4]
 
 
+def test_a_snapshot_that_is_named_outright_must_be_finished_too(spark, tmp_path):
+    path = tmp_path / "train_sample_1.parquet"
+    panel_of(spark, series([1])).write.parquet(str(path))
+    assert values(read_snapshot(spark, str(path)), "sale_amount") == [1]
+    unfinish(path)
+    with pytest.raises(MissingInputError, match="no finished"):
+        find_snapshot(spark, str(path))
+
+
+def test_a_failed_rerun_leaves_the_last_good_snapshot_and_report(spark, output):
+    good = panel_of(spark, series([1]))
+    broken = good.repartition(1).withColumn("dt", F.raise_error("made-up failure").cast("date"))
+    for write in (lambda rows: write_snapshot(rows, output, 1), lambda rows: NOTES.write(rows, output)):
+        write(good)
+        with pytest.raises(Exception, match="made-up failure"):
+            write(broken)
+    assert values(read_snapshot(spark, output), "dt") == values(NOTES.read(spark, output), "dt") == [day(0)]
+
+
 def test_a_snapshot_of_deliveries_is_read_as_their_newest_versions(spark, output):
     deliveries = table(spark, PANEL_FEED, [delivery(2, 0, 1.0), delivery(1, 0, 2.0, hours=1)])
     write_snapshot(deliveries.withColumn("dt", F.to_date("dt")), output, 2)
@@ -76,7 +95,7 @@ def test_a_report_survives_its_round_trip_and_is_replaced_by_a_rerun(spark, outp
     NOTES.write(table(spark, layout, [{"dt": day(9)}]), output)
     stored = NOTES.write(table(spark, layout, (dict(zip(layout, row)) for row in rows)), output)
     assert sorted(stored.collect()) == sorted((*row, None) for row in rows)
-    (part,) = Path(NOTES.path(output)).glob("*.csv")
+    (part,) = max(Path(NOTES.path(output)).iterdir()).glob("*.csv")
     assert part.read_text().startswith("dt,amount,note,spare\n2024-01-01,,,\n2024-01-02,")
 
 
