@@ -69,18 +69,3 @@ def score_with_each(rows: DataFrame, models: Mapping[str, BoostedModel]) -> Data
 
     scored = rows.select("*", F.posexplode(predict(feature_struct())).alias("model", "pred"))
     return scored.withColumn("model", F.get(F.lit(list(models)).cast("array<string>"), "model"))
-
-
-def score_by_day(rows: DataFrame, models: Mapping[datetime.date, BoostedModel], day: str) -> DataFrame:
-    """Add ``pred`` from the model that the date column ``day`` names. The models use the standard features."""
-
-    @F.arrow_udf("double")
-    def predict(days: pa.Array, features: pa.Array) -> pa.Array:
-        columns, predicted = as_columns(features.flatten()), np.empty(len(days))
-        encoded = days.dictionary_encode()
-        for code, date in enumerate(encoded.dictionary.to_pylist()):
-            own = np.flatnonzero(encoded.indices.to_numpy() == code)
-            predicted[own] = models[date].predict(columns.take(own, axis=1))
-        return pa.array(predicted)
-
-    return rows.withColumn("pred", predict(day, feature_struct()))

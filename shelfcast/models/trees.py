@@ -1,4 +1,4 @@
-"""Regression trees as arrays of nodes, and the NumPy steps that a Spark task runs on its own rows.
+"""Regression trees as arrays of nodes, and how a Spark task sends its own rows through them.
 
 Feature values are passed as ``columns``: one array row per feature, NaN where a value is missing.
 """
@@ -62,17 +62,3 @@ def leaf_of(tree: Tree, columns: np.ndarray) -> np.ndarray:
 def predict(tree: Tree, columns: np.ndarray) -> np.ndarray:
     """What the tree adds to each row's prediction. Nothing is ever clipped; that mode is merely the fastest."""
     return tree["value"][leaves(tree)].take(leaf_of(tree, columns), mode="clip")
-
-
-def with_leaf_means(tree: Tree, sums: np.ndarray, counts: np.ndarray, rate: float) -> Tree:
-    """The tree whose leaves add ``rate`` times their mean residual, with each split's fall in squared error."""
-    fitted, total, rows = tree.copy(), np.zeros(len(tree)), np.zeros(len(tree))
-    ends, splits = leaves(tree), np.flatnonzero(tree["left"] != LEAF)
-    left, right = tree["left"][splits], tree["right"][splits]
-    total[ends], rows[ends] = sums, counts
-    for node, a, b in zip(splits[::-1], left[::-1], right[::-1]):
-        total[node], rows[node] = total[a] + total[b], rows[a] + rows[b]
-    mean = total / np.maximum(rows, 1)
-    fitted["value"][ends] = rate * mean[ends]
-    fitted["gain"][splits] = rows[left] * rows[right] / np.maximum(rows[splits], 1) * (mean[left] - mean[right]) ** 2
-    return fitted
