@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,8 @@ log = logging.getLogger(__name__)
 
 PREFERENCE = (EARLY_STOPPED, PLAIN)
 
-# Loaded models are sent to every task. The deepest settings give 400 trees of 511 nodes, a tenth of this limit.
+# Loaded models are sent to every task. The deepest settings give 400 trees of 511 nodes, a tenth of this limit,
+# and more models than fit under it are loaded in groups.
 MAX_LOADED_NODES = 2_000_000
 
 METADATA = {name: kind for name, kind in SAVED_MODELS.items() if name != "folder"} | {"created_at": "string"}
@@ -72,6 +73,10 @@ class ModelCatalog:
         """Only the models of one folder."""
         return ModelCatalog(self.models.where(F.col("folder") == folder), self.nodes)
 
+    def only(self, name: str) -> ModelCatalog:
+        """Only the model of this name."""
+        return ModelCatalog(self.models.where(F.col("model_name") == name), self.nodes)
+
     def checked(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """The models with their ``n_nodes``; they are ``usable`` if all trees are there and the features match."""
         stored = self.nodes.groupBy("model_name").agg(
@@ -100,18 +105,26 @@ class ModelCatalog:
             raise MissingInputError(f"the model {name} has {record.stored_trees} of its {record.n_trees} trees")
         return self._load([record])[name]
 
-    def load_usable(self) -> dict[str, BoostedModel]:
-        """All usable models by name."""
-        return self._load(self.checked().where("usable").collect())
+    def usable_groups(self) -> Iterator[dict[str, BoostedModel]]:
+        """All usable models by name, in groups small enough to send to every task; without any, one empty group."""
+        group: list[Row] = []
+        for record in self.checked().where("usable").orderBy("model_name").toLocalIterator():
+            if group and sum(each.n_nodes for each in (*group, record)) > MAX_LOADED_NODES:
+                yield self._load(group)
+                group = []
+            group.append(record)
+        yield self._load(group)
 
     def load_preferred(self) -> BoostedModel | None:
-        """The usable model of the preferred type, else of the second choice; None calls for training one."""
-        record = self.checked().where(_precedence().isNotNull()).orderBy(_precedence()).first()
-        if record is None:
-            log.warning("No usable saved model was found; one has to be trained instead.")
-            return None
-        log.info("Loading the model %s.", record.model_name)
-        return self._load([record])[record.model_name]
+        """The first usable model that loads, by type and then by age; None calls for training one."""
+        for record in self.checked().where(_precedence().isNotNull()).orderBy(_precedence()).toLocalIterator():
+            log.info("Loading the model %s.", record.model_name)
+            try:
+                return self._load([record])[record.model_name]
+            except ShelfcastError as error:
+                log.warning("The model %s cannot be loaded: %s.", record.model_name, error)
+        log.warning("No usable saved model was found; one has to be trained instead.")
+        return None
 
     def _load(self, records: list[Row]) -> dict[str, BoostedModel]:
         if sum(record.n_nodes for record in records) > MAX_LOADED_NODES:
@@ -131,16 +144,15 @@ class ModelCatalog:
 
 
 def save_model(spark: SparkSession, model: BoostedModel, folder: str) -> str:
-    """Write the model's nodes and then its JSON metadata, replacing the folder's earlier model of that type.
+    """Write the model's nodes and then its JSON metadata, as the newest version of the folder's model of that type.
 
-    Returns the model's name. It holds the time of saving, so after a stop new nodes never pass for an old record's.
+    Returns the model's name, which holds the time of saving.
     """
     created_at = f"{datetime.datetime.now(datetime.UTC):%Y-%m-%dT%H:%M:%S.%fZ}"
-    name, path = f"{model.model_type}@{created_at}", f"{folder}/{model.model_type}"
+    name, path = f"{model.model_type}@{created_at}", files.new_version(spark, f"{folder}/{model.model_type}")
     catalog = ModelCatalog.of(spark, model, name)
-    catalog.nodes.write.parquet(f"{path}/nodes", mode="overwrite")
-    metadata = catalog.models.withColumn("created_at", F.lit(created_at)).select(*METADATA)
-    metadata.write.json(f"{path}/metadata", mode="overwrite")
+    catalog.nodes.write.parquet(f"{path}/nodes")
+    catalog.models.withColumn("created_at", F.lit(created_at)).select(*METADATA).write.json(f"{path}/metadata")
     return name
 
 
@@ -150,7 +162,12 @@ def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _finished_parts(spark: SparkSession, folder: str, part: str) -> list[str]:
-    paths = [f"{child.path}/{part}" for child in files.children(spark, folder) if child.is_folder]
+    """That part of each type's newest version whose metadata, which comes last, was finished."""
+    paths = []
+    for model_type in files.children(spark, folder):
+        saved = (version.path for version in reversed(files.versions(spark, model_type.path)))
+        if newest := next((path for path in saved if files.is_finished(spark, f"{path}/metadata")), None):
+            paths.append(f"{newest}/{part}")
     return [path for path in paths if files.is_finished(spark, path)]
 
 
@@ -164,11 +181,18 @@ def _trees_of(nodes: pd.DataFrame, features: Sequence[str]) -> list[Tree]:
     """Trees from nodes in tree and node order. A split names its feature, or writes fN for the N-th."""
     positions = {f"f{index}": index for index in range(len(features))}
     positions |= {name: index for index, name in enumerate(features)} | {"": 0}
+    if unknown := set(nodes.feature) - positions.keys():
+        raise SchemaError(f"a tree splits on unknown features: {', '.join(sorted(map(str, unknown)))}")
+    if nodes.isna().any(axis=None):
+        raise SchemaError("a node has missing values")
     columns = [nodes.feature.map(positions).astype(int), nodes.threshold, nodes.missing_left]
     flat = np.rec.fromarrays([*columns, nodes.left_no, nodes.right_no, nodes.leaf_value, nodes.gain], dtype=NODE)
     starts = np.unique(nodes.tree_no, return_index=True)[1]
     trees = np.split(np.asarray(flat).view(NODE), starts)[1:]
     for tree, numbers in zip(trees, np.split(nodes.node_no.to_numpy(), starts)[1:]):
+        splits = tree[tree["left"] != LEAF]
+        if sorted([0, *splits["left"], *splits["right"]]) != numbers.tolist() or len(set(numbers)) < len(numbers):
+            raise SchemaError("a tree has lost a node, or has one twice")
         for side in ("left", "right"):
             tree[side] = np.where(tree[side] == LEAF, LEAF, numbers.searchsorted(tree[side]))
     return trees

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import importance
+from shelfcast.models import curves, importance
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.ensemble import BoostedModel, score, score_with_each
 from shelfcast.operators import accuracy
@@ -16,7 +19,7 @@ from shelfcast.queries.baselines import BASELINE_SCORES
 from shelfcast.queries.features import FEATURE_MATRIX_SQL
 from shelfcast.queries.published import ITEM_SCORES
 from shelfcast.schema import FEATURES, KEY, TARGET
-from shelfcast.session import run_together, scratch_folder
+from shelfcast.session import checkpoint, run_together, scratch_folder
 from shelfcast.sources.tables import panel_path, read_panel
 
 CURRENT_FOLDER = "current"
@@ -94,7 +97,7 @@ SCORE_HOLDOUT_SQL = f"WITH {_HOLDOUT} SELECT {sql.KEY}, sale_amount, pred FROM {
 
 def holdout_scores(spark: SparkSession, data: str) -> DataFrame:
     """Item-level holdout errors of every usable saved model."""
-    return accuracy.item_scores(score_with_each(*_holdout_and_models(spark, data)), ["model"])
+    return _judge_models(spark, data, lambda *given: accuracy.item_scores(score_with_each(*given), ["model"]))
 
 
 HOLDOUT_SCORES_SQL = f"""
@@ -105,7 +108,7 @@ FROM {scored_sql("holdout", _USABLE_MODELS)} WHERE sale_amount IS NOT NULL GROUP
 
 def model_leaderboard(spark: SparkSession, data: str) -> DataFrame:
     """Usable saved models, judged on the holdout, and the baselines, ranked by their error on daily totals."""
-    daily = accuracy.daily_actual_vs_pred(score_with_each(*_holdout_and_models(spark, data)), ["model"])
+    daily = _judge_models(spark, data, lambda *given: accuracy.daily_actual_vs_pred(score_with_each(*given), ["model"]))
     baselines = baseline_scores(baseline_forecasts(read_panel(spark, data)))
     return accuracy.ranked(accuracy.daily_scores(daily, ["model"]).unionByName(baselines), "model")
 
@@ -160,7 +163,7 @@ def permutation_importance(spark: SparkSession, data: str) -> DataFrame:
 
 def early_stopping_curve(spark: SparkSession, data: str) -> DataFrame:
     """Each usable model's holdout error round by round, up to where early stopping would end it."""
-    return importance.until_early_stop(importance.error_curves(*_holdout_and_models(spark, data)))
+    return curves.until_early_stop(_judge_models(spark, data, curves.error_curves))
 
 
 EARLY_STOPPING_CURVE_SQL = f"""
@@ -179,9 +182,8 @@ WHERE NOT EXISTS (FROM judged AS earlier WHERE earlier.model_name = judged.model
                   AND earlier.round_no < judged.round_no AND earlier.round_no = earlier.best + 30)"""
 
 
-def _holdout_and_models(spark: SparkSession, data: str) -> list:
-    return run_together(
-        spark,
-        lambda: labelled(feature_matrix(read_panel(spark, data)).valid),
-        lambda: ModelCatalog.from_tables(spark, data).load_usable(),
-    )
+def _judge_models(spark: SparkSession, data: str, judge: Callable[[DataFrame, dict], DataFrame]) -> DataFrame:
+    """What ``judge`` makes of the labelled holdout and all usable models, which are loaded one group at a time."""
+    holdout = labelled(feature_matrix(read_panel(spark, data)).valid)
+    groups = ModelCatalog.from_tables(spark, data).usable_groups()
+    return reduce(DataFrame.union, (checkpoint(judge(holdout, models)) for models in groups))
