@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal
@@ -21,17 +20,17 @@ FROZEN_FEATURES = (*REGRESSORS, *HOURLY_FEATURES)
 def latest_per_series(rows: DataFrame) -> DataFrame:
     """The whole latest row of each series, nulls included. Rows are reduced before the shuffle."""
     values = [name for name in rows.columns if name not in KEY]
-    return rows.groupBy(*SERIES).agg(F.max("dt").alias("dt"), *_latest(values))
+    return rows.groupBy(*SERIES).agg(F.max("dt").alias("dt"), *(F.max_by(name, "dt").alias(name) for name in values))
 
 
-def series_tails(days: DataFrame, frozen: Sequence[str] = ()) -> DataFrame:
-    """One row per series: its ``tail`` of up to 30 days with their sales, newest first, and the latest ``frozen``.
+def series_tails(days: DataFrame) -> DataFrame:
+    """One row per series: its ``tail`` of up to 30 days with their sales, newest first.
 
     ``days`` must be unique by series and day.
     """
     recent = days.withColumn("_age", rank_by(F.desc("dt"), within=SERIES)).where(F.col("_age") <= TAIL_LENGTH)
     tail = F.sort_array(F.collect_list(F.struct("dt", TARGET)), asc=False)
-    return recent.groupBy(*SERIES).agg(tail.alias("tail"), *_latest(frozen))
+    return recent.groupBy(*SERIES).agg(tail.alias("tail"))
 
 
 def with_tail_state(tails: DataFrame) -> DataFrame:
@@ -40,11 +39,7 @@ def with_tail_state(tails: DataFrame) -> DataFrame:
     return tails.withColumns(extent | tail_features(F.col("tail")[TARGET]))
 
 
-def next_day_frame(history: DataFrame, origin: datetime.date | None) -> DataFrame:
-    """The features of every series in ``history`` for the day after ``origin``, however stale the series is."""
-    state = with_tail_state(series_tails(history, FROZEN_FEATURES))
-    return with_calendar_features(state.withColumn("dt", F.date_add(date_literal(origin), 1))).select(*KEY, *FEATURES)
-
-
-def _latest(names: Sequence[str]) -> list[Column]:
-    return [F.max_by(name, "dt").alias(name) for name in names]
+def next_day_frame(state: DataFrame, origin: datetime.date | None) -> DataFrame:
+    """The features for the day after ``origin``, from each series' tail and frozen features, however stale they are."""
+    next_day = with_tail_state(state).withColumn("dt", F.date_add(date_literal(origin), 1))
+    return with_calendar_features(next_day).select(*KEY, *FEATURES)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal
 from shelfcast.functions.missing import with_every
-from shelfcast.operators.features import build_features, is_warmup, lag_features
-from shelfcast.operators.panel import one_row_per_day, span_columns
+from shelfcast.operators.features import build_features, is_warmup, lag_features, summarise_hours
+from shelfcast.operators.panel import distinct_days, on_days, one_row_per_day, span_columns
+from shelfcast.operators.series_state import FROZEN_FEATURES, series_tails
 from shelfcast.schema import FEATURES, HOLDOUT_DAYS, KEY, LAGS, SERIES, TARGET
-from shelfcast.session import materialize
+from shelfcast.session import broadcast_if_small, checkpoint, materialize
 
 WARMUP, TRAIN, VALID = "warmup", "train", "valid"
 
@@ -52,9 +53,21 @@ class FeatureMatrix:
         """The same matrix computed once, for work that reads it several times."""
         return replace(self, stored_rows=materialize(self.rows, "features"))
 
+    def state(self, origin: datetime.date | None) -> DataFrame:
+        """Each series' ``tail`` of matrix rows up to ``origin``, with the frozen features of the latest.
+
+        Of the whole history only the sales are read. Arrays and regressors are read for the days on which series end,
+        and of the days before the origin only the rows of the series that end there are passed on.
+        """
+        known = self.panel.where(F.col("dt") <= date_literal(origin))
+        tails = checkpoint(series_tails(drop_warmup(_with_lags(known))).withColumn("dt", F.get("tail", 0)["dt"]))
+        stale = broadcast_if_small(tails.where(F.col("dt") < date_literal(origin)).select(*KEY))
+        stale_rows = on_days(known, distinct_days(stale)).join(stale, list(KEY), "left_semi")
+        latest = summarise_hours(on_days(known, [origin]).unionByName(stale_rows)).select(*KEY, *FROZEN_FEATURES)
+        return tails.join(one_row_per_day(latest), list(KEY)).drop("dt")
+
     def _rows_of(self, panel: DataFrame) -> DataFrame:
-        rows = drop_warmup(build_features(panel, leak_free=self.leak_free))
-        return rows.select(*KEY, holdout_split(date_literal(self.cutoff)).alias("split"), *FEATURES, TARGET)
+        return matrix_rows(build_features(panel, leak_free=self.leak_free), self.cutoff)
 
 
 def feature_matrix(panel: DataFrame, *, leak_free: bool = False, holdout_days: int = HOLDOUT_DAYS) -> FeatureMatrix:
@@ -63,6 +76,11 @@ def feature_matrix(panel: DataFrame, *, leak_free: bool = False, holdout_days: i
     return FeatureMatrix(panel, leak_free, last_day and last_day - datetime.timedelta(holdout_days), last_day)
 
 
+def matrix_rows(features: DataFrame, cutoff: datetime.date | None) -> DataFrame:
+    """The model input that a table of built features gives."""
+    return drop_warmup(features).select(*KEY, holdout_split(date_literal(cutoff)).alias("split"), *FEATURES, TARGET)
+
+
 def drop_warmup(features: DataFrame) -> DataFrame:
     """The rows that have all their lags and rolling means."""
     return features.where(~is_warmup())
@@ -95,13 +113,13 @@ def last_usable_day(panel: DataFrame) -> datetime.date | None:
 
 def split_summary(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Rows, series, unlabelled rows and date span of the warm-up, the training rows and the holdout."""
-    cutoff = F.date_sub(date_literal(last_usable_day(panel)), holdout_days)
+    return summarise_splits(_with_lags(panel), F.date_sub(date_literal(last_usable_day(panel)), holdout_days))
+
+
+def summarise_splits(days: DataFrame, cutoff: Column) -> DataFrame:
+    """:func:`split_summary` for rows that already have their lags."""
     split = F.when(is_warmup(), WARMUP).otherwise(holdout_split(cutoff)).alias("split")
-    per_series = (
-        _with_lags(panel)
-        .groupBy(*SERIES, split)
-        .agg(*span_columns(), F.count_if(F.col(TARGET).isNull()).alias("n_unlabelled"))
-    )
+    per_series = days.groupBy(*SERIES, split).agg(*span_columns(), F.count_if(F.isnull(TARGET)).alias("n_unlabelled"))
     return (
         with_every(per_series, "split", [WARMUP, TRAIN, VALID])
         .groupBy("split")

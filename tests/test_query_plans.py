@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfcast.operators import splits
 from shelfcast.queries import find_queries
 
 QUERIES = find_queries()
@@ -41,9 +42,19 @@ def test_copies_are_dropped_before_the_first_shuffle_and_only_needed_columns_are
     assert "ReadSchema: struct<store_id:bigint,product_id:bigint,dt:date,sale_amount:double>" in plan
 
 
-def test_all_forecast_days_share_one_python_step_and_add_no_shuffle(plan_of):
+def test_a_forecast_takes_one_python_step_and_reads_only_sales_of_the_whole_history(plan_of, monkeypatch):
+    history_plans, checkpoint = [], splits.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        history_plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(splits, "checkpoint", record)
     plan = plan_of("recursive_item_forecast")
-    assert (steps(plan, "ArrowEvalPython"), steps(plan, "Exchange")) == (1, 2)
+    assert steps(plan, "ArrowEvalPython") == 1 and steps(plan, "Exchange") <= 2
+    assert len(re.findall(r"PushedFilters: .*(?:In|[ \[]EqualTo)\(dt,", plan)) == steps(plan, "Scan parquet") > 0
+    schemas = re.findall("ReadSchema: (.*)", "\n".join(history_plans))
+    assert schemas == ["struct<store_id:bigint,product_id:bigint,dt:date,sale_amount:double>"]
 
 
 def test_a_date_range_prunes_day_folders(plan_of):
