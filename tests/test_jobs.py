@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import re
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,22 +13,25 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.errors import MissingInputError
+from shelfcast.models import walk_forward
 from shelfcast.models.boosting import BoostingParams
-from shelfcast.models.catalog import ModelCatalog
-from shelfcast.plans import backtest, dashboard, outputs, rebuild, train
+from shelfcast.models.catalog import ModelCatalog, save_model
+from shelfcast.models.ensemble import EARLY_STOPPED
+from shelfcast.plans import backtest, dashboard, features, outputs, rebuild, train
 from shelfcast.queries.features import FEATURE_MATRIX_SQL
 from shelfcast.schema import ISSUED_FORECASTS, PANEL, PANEL_FEED, RAW_PANEL
 from shelfcast.sources.snapshots import read_snapshot
 from shelfcast.sources.tables import panel_path
-from tests.builders import arrow_table, day, delivery, series, values
+from tests.builders import NAN, arrow_table, day, delivery, model_of, series, stump, values
 from tests.comparison import assert_same_rows, run_sql
 
-QUICK = BoostingParams(depth=2, rounds=3)
+QUICK = BoostingParams(depth=2, rounds=1, tolerance=None)
 
 
 def finished(output: str) -> dict[str, int]:
     """The outputs in a folder, with the time at which each was finished."""
-    return {str(mark.parent.relative_to(output)): mark.stat().st_mtime_ns for mark in Path(output).rglob("_SUCCESS")}
+    marks = {str(mark.parent.relative_to(output)): mark for mark in sorted(Path(output).rglob("_SUCCESS"))}
+    return {re.sub(r"/version=\d+|/\w{16}\.parquet", "", name): mark.stat().st_mtime_ns for name, mark in marks.items()}
 
 
 def failing(*_, **__):
@@ -58,6 +64,21 @@ def test_an_export_without_delivery_ids_can_be_loaded(spark, tmp_path, output):
     assert spark.read.parquet(f"{output}/quarantine.parquet").count() == 2
 
 
+def test_exports_with_typed_dates_fractional_stock_and_no_city_become_one_snapshot(spark, tmp_path, output, capsys):
+    typed = {name: kind for name, kind in PANEL.items() if name != "city_id"} | {"hours_stock_status": "array<double>"}
+    pq.write_table(arrow_table(typed, series([1], hours_stock_status=[0.5, NAN, -0.5]) * 2), tmp_path / "a.parquet")
+    textual = typed | {"dt": "string", "aisle": "int"}
+    pq.write_table(arrow_table(textual, [delivery(0, 1, 2.0, aisle=4)]), tmp_path / "b.parquet")
+    assert main(["load-exports", "--input", str(tmp_path), "--output", output], spark) == 0
+    loaded = values(read_snapshot(spark, output), "dt", "city_id", "hours_stock_status", "aisle")
+    assert loaded == [(day(0), None, [1, None, 0], None), (day(1), None, None, 4)]
+    assert main(["load", "--input", str(tmp_path / "a.parquet"), "--output", output], spark) == 0
+
+    pq.write_table(arrow_table({"dt": "date"}, []), tmp_path / "c.parquet")
+    assert main(["load-exports", "--input", str(tmp_path), "--output", output], spark) == 1
+    assert "c.parquet: column store_id is absent" in capsys.readouterr().err
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, small_data, tmp_path, output):
     assert main(["query", "daily_totals", "--input", small_data, "--output", output], spark) == 0
     inbox = tmp_path / "inbox"
@@ -93,31 +114,39 @@ def test_the_export_needs_a_forecast(spark, small_data, output, capsys):
     assert "forecast_total is absent" in capsys.readouterr().err
 
 
-def test_training_goes_on_with_the_plain_model_if_the_deep_fit_fails(spark, small_data, output, monkeypatch):
+def test_the_new_plain_model_is_used_if_the_deep_fit_fails(spark, small_data, output, monkeypatch):
+    save_model(spark, model_of(stump("lag_1", 0, -1, -1), model_type=EARLY_STOPPED), outputs.model_folder(output))
     fit = train.fit_boosted
     monkeypatch.setattr(train, "fit_boosted", lambda *given: (failing if given[-1].patience else fit)(*given))
     board = train.train_and_compare(spark, panel_path(small_data), output, plain=QUICK)
     assert values(board, "model", order=["model"]) == ["Additive", "Boosted", "MA30", "MA7", "Naive"]
     assert set(finished(output)) == {
-        *("models/boosted/nodes", "models/boosted/metadata"),
-        *("leaderboard", "split_summary", "holdout_scores", "top_features"),
+        *(f"models/{kind}/{part}" for kind in ("boosted", EARLY_STOPPED) for part in ("nodes", "metadata")),
+        *("leaderboard", "split_summary", "holdout_scores", "top_features", "trained_model", "snapshot_features"),
     }
 
+    rebuild.rebuild(spark, panel_path(small_data), output, only="snapshot")
+    published = rebuild.rebuild(spark, panel_path(small_data), output, only="forecast")
+    assert published.where("output_name = 'model_metadata'").first().n_rows == 1
+    assert min(values(outputs.FORECAST_TOTAL.read(spark, output), "pred")) > 0
+
 
-def test_a_stopped_backtest_refits_only_its_unfinished_days(spark, small_data, output, monkeypatch):
-    predict, refitted = backtest.predict_walk_forward, []
+def test_a_stopped_backtest_refits_only_its_unfinished_days(spark, tmp_path, output, monkeypatch):
+    source, fit, refitted = panel_path(str(tmp_path)), walk_forward.fit_boosted, []
+    pq.write_table(arrow_table(PANEL, series(range(12))), source)
 
-    def stop_at_the_second_group(rows, days, params):
-        refitted.append(days)
-        return (failing if len(refitted) == 2 else predict)(rows, days, params=params)
+    def fail_once_on_day_ten(rows, cutoff, params):
+        refitted.append(cutoff)
+        return (failing if cutoff == day(10) and refitted.count(cutoff) == 1 else fit)(rows, cutoff, params)
 
-    unbroken = backtest.backtest(spark, panel_path(small_data), f"{output}-unbroken", QUICK)
-    monkeypatch.setattr(backtest, "predict_walk_forward", stop_at_the_second_group)
+    unbroken = backtest.backtest(spark, source, f"{output}-unbroken", QUICK)
+    monkeypatch.setattr(walk_forward, "fit_boosted", fail_once_on_day_ten)
     with pytest.raises(RuntimeError, match="made-up"):
-        backtest.backtest(spark, panel_path(small_data), output, QUICK)
+        backtest.backtest(spark, source, output, QUICK)
     assert not outputs.WALK_FORWARD_LOG.exists(spark, output)
-    assert_same_rows(backtest.backtest(spark, panel_path(small_data), output, QUICK), unbroken)
-    assert refitted[2:] == [refitted[1]]
+    assert_same_rows(backtest.backtest(spark, source, output, QUICK), unbroken)
+    assert values(unbroken, "dt") == [day(number) for number in range(8, 12)]
+    assert [refitted.count(day(number)) for number in range(8, 12)] == [1, 1, 2, 1]
 
 
 def test_the_validation_page_trains_a_model_if_none_is_saved(spark, small_data, output):
@@ -138,7 +167,11 @@ def test_the_backtest_page_sets_malformed_lines_aside(spark, tmp_path, output):
 
 
 def test_a_stopped_rebuild_resumes_and_publishes_everything(spark, small_data, output, monkeypatch):
-    source = panel_path(small_data)
+    source, builds, build = panel_path(small_data), [], features.build_features
+    quick_training = partial(train.train_and_compare, plain=QUICK, deep=replace(QUICK, patience=2))
+    monkeypatch.setattr(rebuild, "train_and_compare", quick_training)
+    monkeypatch.setattr(rebuild, "backtest", partial(backtest.backtest, params=QUICK))
+    monkeypatch.setattr(features, "build_features", lambda panel: builds.append(panel) or build(panel))
     rebuild.rebuild(spark, source, output, only="snapshot")
     with pytest.raises(MissingInputError, match="run the train stage"):
         rebuild.rebuild(spark, source, output, only="forecast")
@@ -147,7 +180,7 @@ def test_a_stopped_rebuild_resumes_and_publishes_everything(spark, small_data, o
         rebuild.rebuild(spark, source, output)
     before = finished(output)
     sizes = {row.output_name: row[1:] for row in rebuild.rebuild(spark, source, output).collect()}
-    assert before.items() < finished(output).items()
+    assert before.items() < finished(output).items() and len(builds) == 1
 
     matrix = run_sql(FEATURE_MATRIX_SQL, small_data).to_pandas()
     panel = run_sql("SELECT DISTINCT store_id, product_id, dt FROM demand_panel", small_data).to_pandas()
