@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.errors import SchemaError
 from shelfcast.functions.dates import calendar_features, date_literal
 from shelfcast.functions.hourly import share_above_zero, slot_statistics, whole_day_sum
 from shelfcast.operators.feed import VERSION_ORDER
@@ -16,6 +17,7 @@ from shelfcast.schema import HISTORY_FEATURES, HOURLY_FEATURES, KEY, LAGS, MEAN_
 from shelfcast.session import broadcast_if_small
 
 Unit = Literal["rows", "days"]
+StoredRows = Callable[[DataFrame], DataFrame]
 
 HOURLY_COLUMNS = ("hours_sale_len", "hours_sale_sum", "hours_sale_mean", "hours_sale_max", "instock_frac")
 
@@ -41,24 +43,36 @@ def summarise_hours(rows: DataFrame, *, positive_is_in_stock: bool = True) -> Da
     )
 
 
-def lag_features(lags: Sequence[int] = LAGS, unit: Unit = "rows") -> dict[str, Column]:
-    """A series' sales so many rows, or calendar days, earlier."""
+def lag_features(
+    lags: Sequence[int] = LAGS, unit: Unit = "rows", *, keys: Sequence[str] = SERIES, target: str = TARGET
+) -> dict[str, Column]:
+    """The ``target`` so many rows, or calendar days, earlier in the series that ``keys`` name."""
     if unit == "rows":
-        return {f"lag_{lag}": F.lag(TARGET, lag).over(in_date_order(SERIES)) for lag in lags}
-    return {f"lag_{lag}": F.max(TARGET).over(_frame(-lag, -lag, unit)) for lag in lags}
+        return {f"lag_{lag}": F.lag(target, lag).over(in_date_order(keys)) for lag in lags}
+    return {f"lag_{lag}": F.max(target).over(_frame(keys, -lag, -lag, unit)) for lag in lags}
 
 
 def rolling_features(
-    sizes: Sequence[int] = MEAN_WINDOWS, unit: Unit = "rows", *, include_current: bool = True
+    sizes: Sequence[int] = MEAN_WINDOWS,
+    unit: Unit = "rows",
+    *,
+    include_current: bool = True,
+    keys: Sequence[str] = SERIES,
+    target: str = TARGET,
 ) -> dict[str, Column]:
-    """A series' mean sales over its last rows or calendar days. One value is enough."""
+    """The mean ``target`` over a series' last rows or calendar days. One value is enough."""
     end = 0 if include_current else -1
-    return {f"roll_{size}_mean": F.avg(TARGET).over(_frame(end - size + 1, end, unit)) for size in sizes}
+    return {f"roll_{size}_mean": F.avg(target).over(_frame(keys, end - size + 1, end, unit)) for size in sizes}
 
 
-def with_history_features(days: DataFrame, unit: Unit = "rows") -> DataFrame:
-    """Add the standard lags and rolling means to rows that are unique by series and day."""
-    return days.withColumns(lag_features(unit=unit) | rolling_features(unit=unit))
+def with_history_features(
+    days: DataFrame, unit: Unit = "rows", *, keys: Sequence[str] = SERIES, target: str = TARGET
+) -> DataFrame:
+    """Add the standard lags and rolling means of ``target`` to rows that are unique by ``keys`` and day."""
+    if absent := [name for name in (*keys, "dt", target) if name not in days.columns]:
+        raise SchemaError(f"lags need the absent columns {', '.join(absent)}")
+    series = {"unit": unit, "keys": keys, "target": target}
+    return days.withColumns(lag_features(**series) | rolling_features(**series))
 
 
 def build_features(panel: DataFrame, *, leak_free: bool = False) -> DataFrame:
@@ -82,44 +96,40 @@ def is_warmup() -> Column:
     return F.expr(" OR ".join(f"lag_{lag} IS NULL" for lag in LAGS))
 
 
-def refreshed_features(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The days of a feature table from its first changed day on, after ``changes`` have replaced or added rows.
+def refreshed_features(stored: StoredRows, changes: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    """The rows of a feature table that ``changes`` replace or add, and the 29 after each, with new lags and means.
 
-    A changed series gets new lags and means from its own first change on; all other rows are passed on as stored.
-    Both inputs are unique by series and day, and of two rows for a day the later delivery counts.
+    ``stored`` gives the table's rows for a table of series. Those and the changes are unique by series and day, and of
+    two rows for a day the greater in ``order`` counts.
     """
     first_day = date_literal(changes.agg(F.min("dt")).first()[0])
-    starts = changes.groupBy(*SERIES).agg(F.min("dt").alias("_changed_from"))
-    is_changed = F.coalesce(F.col("dt") >= F.col("_changed_from"), F.lit(False))
-    rewritten = stored.where(F.col("dt") >= first_day)
-    unchanged = rewritten.join(starts, list(SERIES), "left").where(~is_changed)
-
+    series = broadcast_if_small(changes.select(*SERIES).distinct())
+    later = stored(series).where(F.col("dt") >= first_day)
     touched = (
-        rewritten.drop(*HISTORY_FEATURES)
-        .unionByName(changes)
-        .unionByName(_sales_leading_up_to(first_day, stored, starts), allowMissingColumns=True)
-        .join(starts, list(SERIES))
+        later.drop(*HISTORY_FEATURES)
+        .unionByName(changes.withColumn("_arrived", F.lit(True)), allowMissingColumns=True)
+        .unionByName(_sales_leading_up_to(first_day, stored, series), allowMissingColumns=True)
     )
-    next_day = F.lead("dt").over(Window.partitionBy(*SERIES).orderBy("dt", *VERSION_ORDER))
+    next_day = F.lead("dt").over(Window.partitionBy(*SERIES).orderBy("dt", *order, F.desc("_arrived")))
     merged = touched.withColumn("_replaced", next_day.eqNullSafe(F.col("dt"))).where(~F.col("_replaced"))
-    recomputed = with_history_features(merged).where(is_changed)
-    return unchanged.select(*stored.columns).union(recomputed.select(*stored.columns))
+    in_reach = F.max("_arrived").over(_frame(SERIES, 1 - TAIL_LENGTH, 0, "rows"))
+    return with_history_features(merged).withColumn("_in_reach", in_reach).where("_in_reach").select(*later.columns)
 
 
-def _sales_leading_up_to(day: Column, stored: DataFrame, series: DataFrame) -> DataFrame:
+def _sales_leading_up_to(day: Column, stored: StoredRows, series: DataFrame) -> DataFrame:
     """Sales before ``day`` that include the last 30 rows of each of the ``series``.
 
     The preceding two months hold these for nearly all series. Only the others take rows from the older history, so
     what an update shuffles does not grow with the age of the table.
     """
-    earlier = stored.where(F.col("dt") < day).select(*KEY, TARGET)
-    is_recent = F.col("dt") >= F.date_sub(day, 2 * TAIL_LENGTH)
-    covered = earlier.where(is_recent).groupBy(*SERIES).count().where(F.col("count") >= TAIL_LENGTH)
-    sparse = broadcast_if_small(series.select(*SERIES).join(covered, list(SERIES), "left_anti"))
-    return earlier.where(is_recent).unionByName(earlier.where(~is_recent).join(sparse, list(SERIES), "left_semi"))
+    start = F.date_sub(day, 2 * TAIL_LENGTH)
+    recent = stored(series).where(F.col("dt").between(start, day - 1)).select(*KEY, TARGET)
+    covered = recent.groupBy(*SERIES).count().where(F.col("count") >= TAIL_LENGTH)
+    sparse = broadcast_if_small(series.join(covered, list(SERIES), "left_anti"))
+    return recent.union(stored(sparse).where(F.col("dt") < start).select(*KEY, TARGET))
 
 
-def _frame(start: int, end: int, unit: Unit) -> WindowSpec:
+def _frame(keys: Sequence[str], start: int, end: int, unit: Unit) -> WindowSpec:
     if unit == "rows":
-        return in_date_order(SERIES).rowsBetween(start, end)
-    return Window.partitionBy(*SERIES).orderBy(F.unix_date("dt")).rangeBetween(start, end)
+        return in_date_order(keys).rowsBetween(start, end)
+    return Window.partitionBy(*keys).orderBy(F.unix_date("dt")).rangeBetween(start, end)

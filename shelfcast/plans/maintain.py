@@ -1,18 +1,22 @@
 """Jobs that keep stored tables current: the panel, its features and the published forecasts.
 
-Each update rewrites only the days it touches and can be repeated, after a stop or by mistake, without harm.
+Each update rewrites only the days or rows it touches and can be repeated, after a stop or by mistake, without harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.missing import without_nan
 from shelfcast.operators.features import build_features, refreshed_features, summarise_hours, with_calendar_features
 from shelfcast.operators.feed import accepted_rows, as_stored, merge_deliveries, newest_versions, rejected_rows
 from shelfcast.operators.panel import distinct_days, one_wide_row_per_day
 from shelfcast.operators.published import latest_two_predictions
+from shelfcast.schema import FEATURE_TABLE, KEY
 from shelfcast.session import checkpoint, run_together
+from shelfcast.sources.change_log import ChangeLog
 from shelfcast.sources.day_table import DayTable
 from shelfcast.sources.tables import append_new_rows, write_by_day
 
@@ -39,17 +43,25 @@ def merge_feed(feed: DataFrame, table: DayTable, quarantine: str) -> None:
     )
 
 
-def create_feature_table(panel: DataFrame, table: DayTable) -> None:
+def feature_table(spark: SparkSession, path: str) -> ChangeLog:
+    """The table of features at ``path``. An update writes only the rows that it changes."""
+    return ChangeLog(spark, path, FEATURE_TABLE, KEY)
+
+
+def create_feature_table(panel: DataFrame, table: ChangeLog) -> None:
     """Start a feature table that takes deliveries."""
-    table.replace_days(as_stored(build_features(panel)).drop("action"))
+    table.commit(as_stored(build_features(panel)), 0)
+
 
+def update_feature_table(feed: DataFrame, table: ChangeLog, batch_id: int | None = None) -> DataFrame:
+    """Bring a feature table up to date with a feed, as if it were rebuilt from the merged panel.
 
-def update_feature_table(feed: DataFrame, table: DayTable) -> None:
-    """Bring a feature table up to date with a feed, as if it were rebuilt from the merged panel."""
-    stored = table.read()
+    Returns the rows written. They are stored as the table's next batch, unless a stream names the batch.
+    """
+    batch_id = table.next_batch() if batch_id is None else batch_id
     delivered = with_calendar_features(summarise_hours(accepted_rows(feed)))
-    changes = newest_versions(delivered.select(*(name for name in stored.columns if name in delivered.columns)))
-    table.replace_days(refreshed_features(stored, checkpoint(changes)))
+    changes = newest_versions(delivered.select(*(name for name in FEATURE_TABLE if name in delivered.columns)))
+    return table.commit(refreshed_features(partial(table.read, before=batch_id), checkpoint(changes)), batch_id)
 
 
 def publish_forecasts(runs: DataFrame, table: DayTable) -> None:

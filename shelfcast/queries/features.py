@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.missing import total
 from shelfcast.operators import features, panel, series_state, splits
 from shelfcast.operators.features import HOURLY_COLUMNS
 from shelfcast.plans import maintain
@@ -12,7 +13,6 @@ from shelfcast.queries import sql
 from shelfcast.queries.ingest import UPSERT_PANEL_SQL
 from shelfcast.schema import CALENDAR_FEATURES, HISTORY_FEATURES, HOURLY_FEATURES, KEY, REGRESSORS, SERIES, TARGET
 from shelfcast.session import scratch_folder
-from shelfcast.sources.day_table import DayTable
 from shelfcast.sources.tables import read_panel, read_panel_feed
 
 SERIES_WINDOW = "WINDOW series AS (PARTITION BY store_id, product_id ORDER BY dt)"
@@ -112,9 +112,33 @@ WHERE today.dt - earlier.dt BETWEEN 0 AND 29
 GROUP BY 1, 2, 3"""
 
 
+def lag_features_by_keys(spark: SparkSession, data: str) -> DataFrame:
+    """Lags and rolling means of two other kinds of series: a store's category sales, and a product's mean discount."""
+    items = panel.one_row_per_day(read_panel(spark, data))
+
+    def level(name: str, keys: list[str], target: Column) -> DataFrame:
+        days = items.dropna(subset=keys).groupBy(*keys, "dt").agg(target.alias("target"))
+        return features.with_history_features(days, keys=keys, target="target").select(
+            F.lit(name).alias("level"), F.concat_ws("/", *keys).alias("member"), "dt", "target", *HISTORY_FEATURES
+        )
+
+    categories = level("store_category", ["store_id", "first_category_id"], total(TARGET))
+    return categories.union(level("product", ["product_id"], F.avg("discount")))
+
+
+LAG_FEATURES_BY_KEYS_SQL = f"""
+SELECT *, {HISTORY.replace(TARGET, "target")}
+FROM (SELECT 'store_category' AS level, store_id || '/' || first_category_id AS member, dt,
+             coalesce(sum(sale_amount), 0) AS target
+      FROM {sql.PANEL} WHERE first_category_id IS NOT NULL GROUP BY ALL
+      UNION ALL
+      SELECT 'product', product_id::TEXT, dt, avg(discount) FROM {sql.PANEL} GROUP BY ALL)
+WINDOW series AS (PARTITION BY level, member ORDER BY dt)"""
+
+
 def incremental_features(spark: SparkSession, data: str) -> DataFrame:
     """A stored feature table after it is brought up to date with the feed."""
-    table = DayTable(spark, scratch_folder(spark, "features"))
+    table = maintain.feature_table(spark, scratch_folder(spark, "features"))
     maintain.create_feature_table(read_panel(spark, data), table)
     maintain.update_feature_table(read_panel_feed(spark, data), table)
     return table.read().select(*KEY, TARGET, *HISTORY_FEATURES)
@@ -174,7 +198,7 @@ FROM (SELECT store_id, product_id, max(dt) AS last_dt, list(sale_amount ORDER BY
 def next_day_frame(spark: SparkSession, data: str) -> DataFrame:
     """One feature row per series for the day after the history."""
     matrix = splits.feature_matrix(read_panel(spark, data))
-    return series_state.next_day_frame(matrix.rows, matrix.last_day)
+    return series_state.next_day_frame(matrix.state(matrix.last_day), matrix.last_day)
 
 
 def forecast_state_sql(days_back: int = 0) -> str:

@@ -16,8 +16,8 @@ from shelfcast.operators.feed import (
 )
 from shelfcast.operators.panel import distinct_days, on_days
 from shelfcast.operators.published import latest_predictions
-from shelfcast.schema import KEY, KEY_LAYOUT, PANEL_FEED, TARGET
-from shelfcast.session import run_together
+from shelfcast.schema import KEY, PANEL_FEED, TARGET
+from shelfcast.session import broadcast_if_small, checkpoint, run_together
 from shelfcast.streaming.job import StreamJob
 
 
@@ -67,28 +67,27 @@ class ForecastErrorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, issued: DataFrame):
         super().__init__(spark, output)
-        self.predictions = latest_predictions(issued)
-        self.sales = self.table("sales", {**KEY_LAYOUT, TARGET: "double"}, KEY)
+        self.issued = issued
+        self.sales = self.table("sales", {**self.layout, "dt": "date"}, KEY)
         keys = {"model_label": "string", "store_id": "bigint", "dt": "date"}
         sums = {"n_items": "bigint", "y_true": "double", "y_pred": "double", "item_rmse": "double"}
         self.errors = self.table("errors", keys | sums, list(keys))
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return newest_versions(accepted_rows(arrivals))
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.sales.commit(batch, batch_id)
-        days = distinct_days(changed)
+        arrived = checkpoint(newest_versions(accepted_rows(batch)))
+        days, touched = distinct_days(arrived), broadcast_if_small(arrived.select("store_id", "dt").distinct())
+        known = on_days(self.sales.read(touched, before=batch_id), days).join(arrived, list(KEY), "left_semi")
+        self.sales.commit(newest_versions(arrived.unionByName(known)), batch_id)
+        predictions = latest_predictions(on_days(self.issued, days).join(touched, touched.columns, "left_semi"))
         # Rows without sales stay in the join: a store-day that has lost its last pair is then stored with no items.
-        pairs = on_days(self.sales.read(), days).join(on_days(self.predictions, days), list(KEY))
+        pairs = on_days(self.sales.read(touched), days).join(predictions, list(KEY))
         errors = pairs.groupBy(*self.errors.keys).agg(
             F.count(TARGET).alias("n_items"),
             F.sum(TARGET).alias("y_true"),
             F.sum(F.when(F.col(TARGET).isNotNull(), F.col("pred"))).alias("y_pred"),
             rmse(TARGET, "pred").alias("item_rmse"),
         )
-        touched = changed.select("store_id", "dt").distinct()
-        self.errors.commit(errors.join(touched, touched.columns, "left_semi"), batch_id)
+        self.errors.commit(errors, batch_id)
 
     def result(self) -> DataFrame:
         return self.errors.read().where(F.col("n_items") > 0)

@@ -1,18 +1,22 @@
-"""Streams whose output for a day depends on the days before it: features, series state and running errors."""
+"""Streams whose output for a day depends on the days before it: features, series state and running errors.
+
+They keep no history in stream state. Each batch reads back from its table the rows around those that it changes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.missing import without_nan
-from shelfcast.operators.features import is_warmup, with_history_features
-from shelfcast.operators.logs import with_cumulative_metrics
+from shelfcast.operators.features import is_warmup, refreshed_features
+from shelfcast.operators.logs import one_row_per_log_day, with_cumulative_metrics
 from shelfcast.operators.panel import one_row_per_day
 from shelfcast.operators.series_state import series_tails, with_tail_state
-from shelfcast.schema import BACKTEST_LOG, HISTORY_FEATURES, KEY, KEY_LAYOUT, SERIES, TAIL_LENGTH, TARGET
+from shelfcast.schema import BACKTEST_LOG, HISTORY_FEATURES, KEY, KEY_LAYOUT, SERIES, TARGET
+from shelfcast.session import broadcast_if_small, checkpoint
 from shelfcast.streaming.job import StreamJob
 
 _SALES = {**KEY_LAYOUT, TARGET: "double"}
@@ -28,14 +32,9 @@ class LagFeatureStream(StreamJob):
         layout = {**_SALES, **dict.fromkeys(HISTORY_FEATURES, "double"), "is_warmup": "boolean"}
         self.features = self.table("features", layout, KEY)
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return _remember_days(without_nan(arrivals), SERIES, [TARGET])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # No feature reaches further back than a tail, so the days before that are not even unpacked.
-        n_unaffected = F.array_size(F.filter("days", lambda day: day["dt"] < F.col("changed_from")))
-        needed = F.slice(F.sort_array("days"), F.greatest(n_unaffected - TAIL_LENGTH, F.lit(0)) + 1, F.size("days"))
-        features = with_history_features(_recall_days(batch.withColumn("days", needed), SERIES)).where("is_affected")
+        arrived = checkpoint(one_row_per_day(without_nan(batch)))
+        features = refreshed_features(partial(self.features.read, before=batch_id), arrived, order=())
         self.features.commit(features.withColumn("is_warmup", is_warmup()), batch_id)
 
     def result(self) -> DataFrame:
@@ -52,12 +51,12 @@ class RunningMetricsStream(StreamJob):
         layout = {"run_id": "bigint", "dt": "date", "y_true": "double", "y_pred": "double", "n_days": "bigint"}
         self.log = self.table("log", layout | {"rmse_to_date": "double", "mape_to_date": "double"}, ["run_id", "dt"])
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return _remember_days(without_nan(arrivals), ["run_id"], ["y_true", "y_pred"])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = with_cumulative_metrics(_recall_days(batch, ["run_id"]), ["run_id"])
-        self.log.commit(days.where("is_affected"), batch_id)
+        run = ["run_id"]
+        changed = broadcast_if_small(batch.groupBy(*run).agg(F.min("dt").alias("changed_from")))
+        known = self.log.read(changed.select(*run), before=batch_id)
+        days = one_row_per_log_day(without_nan(batch).unionByName(known, allowMissingColumns=True), run)
+        self.log.commit(with_cumulative_metrics(days, run).join(changed, run).where("dt >= changed_from"), batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -74,31 +73,9 @@ class SeriesStateStream(StreamJob):
         self.tails = self.table("tails", layout, SERIES)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*SERIES).distinct()
-        known = self.tails.read(before=batch_id).join(touched, list(SERIES), "left_semi")
+        known = self.tails.read(broadcast_if_small(batch.select(*SERIES).distinct()), before=batch_id)
         days = without_nan(batch).unionByName(known.select(*SERIES, F.inline("tail")))
         self.tails.commit(series_tails(one_row_per_day(days)), batch_id)
 
     def result(self) -> DataFrame:
         return with_tail_state(self.tails.read()).drop("tail")
-
-
-def _remember_days(arrivals: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Keep each group's distinct days as state, with the earliest day that its latest batch brought.
-
-    Copies collapse before the shuffle, so the calendar bounds a group's state.
-    """
-    news = F.struct(F.current_timestamp().alias("batch_time"), (-F.unix_date("dt")).alias("earliness"), "dt")
-    state = (
-        arrivals.withColumn("news", news)
-        .groupBy(*by)
-        .agg(F.collect_set(F.struct("dt", *values)).alias("days"), F.max("news").alias("news"))
-    )
-    # Should the clock have been set back, an older batch looks the latest; then all days count as affected.
-    changed_from = F.when(F.col("news.batch_time") == F.current_timestamp(), F.col("news.dt"))
-    return state.select(*by, "days", changed_from.alias("changed_from"))
-
-
-def _recall_days(batch: DataFrame, by: Sequence[str]) -> DataFrame:
-    days = batch.select(*by, "changed_from", F.inline("days"))
-    return days.withColumn("is_affected", F.coalesce(F.col("dt") >= F.col("changed_from"), F.lit(True)))

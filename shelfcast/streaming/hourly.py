@@ -11,6 +11,7 @@ from shelfcast.functions.dates import date_of_hour, hour_start
 from shelfcast.functions.missing import without_nan
 from shelfcast.operators.panel import distinct_days, on_days
 from shelfcast.operators.readings import (
+    READING_ORDER,
     assemble_days,
     hourly_store_errors,
     usable_readings,
@@ -18,6 +19,7 @@ from shelfcast.operators.readings import (
     with_day_summary,
 )
 from shelfcast.schema import HOURLY_FEED, KEY, KEY_LAYOUT
+from shelfcast.session import broadcast_if_small, checkpoint
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.lateness import closing_days
 
@@ -59,18 +61,20 @@ class HourlyErrorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.readings = self.table("readings", {**KEY_LAYOUT, "hour": "bigint", "hour_sale": "double"}, [*KEY, "hour"])
+        reading = {name: HOURLY_FEED[name] for name in (*READING_ORDER, "hour_sale")}
+        self.readings = self.table("readings", {**KEY_LAYOUT, "hour": "bigint", **reading}, [*KEY, "hour"])
         keys = {"store_id": "bigint", "hour_start": "timestamp"}
         values = {"y_true": "double", "y_pred": "double", "n_hours": "int", "rmse_24h": "double", "mape_24h": "double"}
         self.errors = self.table("errors", keys | values, list(keys))
 
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return winning_readings(usable_readings(without_nan(arrivals.drop("stock_status"))))
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.readings.commit(batch, batch_id)
-        gaps = [datetime.timedelta(days) for days in range(-_REACH_DAYS, _REACH_DAYS + 1)]
-        nearby = on_days(self.readings.read(), {day + gap for day in distinct_days(changed) for gap in gaps})
+        arrived = checkpoint(winning_readings(usable_readings(without_nan(batch.drop("stock_status")))))
+        days, stores = distinct_days(arrived), broadcast_if_small(arrived.select("store_id").distinct())
+        known = on_days(self.readings.read(stores, before=batch_id), days)
+        known = known.join(arrived, self.readings.keys, "left_semi")
+        changed = self.readings.commit(winning_readings(arrived.unionByName(known)), batch_id)
+        gaps = [datetime.timedelta(gap) for gap in range(-_REACH_DAYS, _REACH_DAYS + 1)]
+        nearby = on_days(self.readings.read(stores), {day + gap for day in days for gap in gaps})
         errors = hourly_store_errors(nearby).withColumns(
             {"dt": date_of_hour(F.col("hour")), "hour_start": hour_start(F.col("hour"))}
         )
