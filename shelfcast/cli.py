@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schema
 from shelfcast.errors import MissingInputError, ShelfcastError
+from shelfcast.models.additive import TERMS, as_store_models
 from shelfcast.models.catalog import ModelCatalog
+from shelfcast.models.ensemble import BoostedModel
 from shelfcast.operators.sampling import SAMPLE_ROWS
 from shelfcast.operators.splits import feature_matrix
-from shelfcast.plans import backtest, dashboard, explore, forecast, ingest, maintain, rebuild, train
+from shelfcast.plans import backtest, dashboard, explore, forecast, ingest, maintain, rebuild, refresh, train
 from shelfcast.plans.outputs import model_folder
 from shelfcast.queries import find_queries
 from shelfcast.session import build_session
@@ -23,7 +25,7 @@ from shelfcast.sources import tables
 from shelfcast.sources.day_table import DayTable
 from shelfcast.sources.reports import read_csv_bodies
 from shelfcast.sources.snapshots import read_snapshot
-from shelfcast.streaming import feed, histories, hourly, scoring
+from shelfcast.streaming import closing, feed, histories, hourly, scoring
 from shelfcast.streaming.job import StreamJob
 
 Options = argparse.Namespace
@@ -31,7 +33,7 @@ Command = Callable[[SparkSession, Options], DataFrame | None]
 
 _SNAPSHOTS = "a folder of snapshots, of which the newest is read, or one *.parquet panel"
 _TABLES = "a folder of input tables"
-_RAW_ROWS = "a folder of input tables, whose feed is read, or one *.parquet export with text dates"
+_RAW_ROWS = "a folder of input tables, whose feed is read, or one *.parquet export"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -66,14 +68,19 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     add(_load, _RAW_ROWS).add_argument("--rows", type=int, default=SAMPLE_ROWS, help="the size of the sample")
+    exports = add(_load_exports, "a folder of *.parquet exports of the panel, or one of them")
+    exports.add_argument("--rows", type=int, help="the size of a sample (default: all rows)")
     for command in (_explore, _baselines, _train, _backtest):
         add(command, _SNAPSHOTS)
     add_models(add(_forecast, _SNAPSHOTS)).add_argument("--days", type=int, default=schema.HORIZON_DAYS)
+    add_models(add(_refresh, _TABLES))
+    add(_forecast_by_plan, _TABLES).add_argument("--terms", help="fitted additive terms, in place of additive_models")
     add(_export, _SNAPSHOTS)
     add(_rebuild, _SNAPSHOTS).add_argument("--stage", choices=rebuild.STAGES, help="run this stage alone")
     for page in (add_models(add(_validation_page, _SNAPSHOTS)), add(_backtest_page, "a folder of CSV logs")):
         page.add_argument("--start", type=datetime.date.fromisoformat, help="the first day shown")
         page.add_argument("--end", type=datetime.date.fromisoformat, help="the last day shown")
+    add_models(add(_importance_page, _SNAPSHOTS))
     add(_store_panel, _SNAPSHOTS)
     add(_validate, _RAW_ROWS)
     for command in (_merge_feed, _update_features, _publish_forecasts, _rank_forecasts):
@@ -81,9 +88,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add_models(add(_stream, "the inbox in which Parquet deliveries arrive"))
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--tables", help="the folder of input tables, for forecast-error and score-then-train")
+    stream.add_argument("--tables", help="the input tables, for forecast-error, closed-totals and score-then-train")
     stream.add_argument("--every", help="keep running, with this interval between batches, such as '1 minute'")
-    stream.add_argument("--lateness-days", type=int, help="close older days, for scored-totals and hourly-to-daily")
+    stream.add_argument("--lateness-days", type=int, help="close older days, for the totals and hourly-to-daily")
     stream.add_argument("--max-files", type=int, help="the most files that one batch takes")
 
     query, queries = add(_query, _TABLES), find_queries()
@@ -98,6 +105,11 @@ def _load(spark: SparkSession, options: Options) -> DataFrame:
     return ingest.load_snapshot(tables.read_raw_rows(spark, options.input), options.output, options.rows)
 
 
+def _load_exports(spark: SparkSession, options: Options) -> DataFrame:
+    """Write panel exports of differing layouts as one snapshot, with a preview and a quarantine."""
+    return ingest.load_snapshot(tables.read_exports(spark, options.input), options.output, options.rows)
+
+
 def _explore(spark: SparkSession, options: Options) -> DataFrame:
     """Profile the columns and summarise the sales."""
     return explore.explore(spark, options.input, options.output)
@@ -123,6 +135,22 @@ def _forecast(spark: SparkSession, options: Options) -> DataFrame:
     return forecast.forecast(spark, options.input, _catalog(spark, options), options.output, options.days)
 
 
+def _refresh(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge the feed into the stored panel, forecast from its new end and publish over the last forecast."""
+    panel, delivered = tables.read_panel(spark, options.input), tables.read_panel_feed(spark, options.input)
+    return refresh.refresh_forecast(panel, delivered, _catalog(spark, options), options.output)
+
+
+def _forecast_by_plan(spark: SparkSession, options: Options) -> DataFrame:
+    """Forecast each store from its additive model and planned regressors, without refitting."""
+    if options.terms:
+        models = as_store_models(tables.scan(spark, options.terms, {"store_id": "bigint", **TERMS}))
+    else:
+        models = tables.read_additive_models(spark, options.input)
+    plans, panel = tables.read_planned_regressors(spark, options.input), tables.read_panel(spark, options.input)
+    return forecast.forecast_stores_by_plan(models, plans, panel, options.output)
+
+
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Stack the daily history with the total forecast."""
     return forecast.export(spark, options.input, options.output)
@@ -144,6 +172,11 @@ def _backtest_page(spark: SparkSession, options: Options) -> DataFrame:
     return dashboard.backtest_page(read_csv_bodies(spark, options.input), options.output, options.start, options.end)
 
 
+def _importance_page(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish the dashboard's top features of every usable model."""
+    return dashboard.importance_page(spark, options.input, _catalog(spark, options), options.output)
+
+
 def _store_panel(spark: SparkSession, options: Options) -> None:
     """Store the panel as Parquet with one folder per day."""
     maintain.store_panel(read_snapshot(spark, options.input), tables.panel_path(options.output))
@@ -165,8 +198,8 @@ def _merge_feed(spark: SparkSession, options: Options) -> None:
 
 def _update_features(spark: SparkSession, options: Options) -> None:
     """Apply the feed to the feature table, which is first created if need be."""
-    table = DayTable(spark, f"{options.output}/features")
-    if not table.exists():
+    table = maintain.feature_table(spark, f"{options.output}/features")
+    if not table.next_batch():
         maintain.create_feature_table(tables.read_panel(spark, options.input), table)
     maintain.update_feature_table(tables.read_panel_feed(spark, options.input), table)
 
@@ -205,11 +238,21 @@ def _table_folder(options: Options) -> str:
     return options.tables
 
 
-def _scored_totals(spark: SparkSession, options: Options) -> StreamJob:
+def _stream_model(spark: SparkSession, options: Options) -> BoostedModel:
     model = _catalog(spark, options).load_preferred()
     if model is None:
-        raise MissingInputError("the stream scored-totals needs a trained model; see --models")
-    return scoring.ScoredTotalsStream(spark, options.output, model, options.lateness_days)
+        raise MissingInputError(f"the stream {options.name} needs a trained model; see --models")
+    return model
+
+
+def _scored_totals(spark: SparkSession, options: Options) -> StreamJob:
+    return scoring.ScoredTotalsStream(spark, options.output, _stream_model(spark, options), options.lateness_days)
+
+
+def _closed_totals(spark: SparkSession, options: Options) -> StreamJob:
+    panel, model = tables.read_panel(spark, _table_folder(options)), _stream_model(spark, options)
+    lateness_days = closing.LATENESS_DAYS if options.lateness_days is None else options.lateness_days
+    return closing.ClosedTotalsStream(spark, options.output, panel, model, lateness_days)
 
 
 def _score_then_train(spark: SparkSession, options: Options) -> StreamJob:
@@ -230,5 +273,6 @@ _STREAMS: dict[str, Callable[[SparkSession, Options], StreamJob]] = {
     "hourly-to-daily": lambda spark, options: hourly.HourlyToDailyStream(spark, options.output, options.lateness_days),
     "hourly-error": lambda spark, options: hourly.HourlyErrorStream(spark, options.output),
     "scored-totals": _scored_totals,
+    "closed-totals": _closed_totals,
     "score-then-train": _score_then_train,
 }

@@ -1,18 +1,30 @@
-"""Recursive 14-day forecasts with a saved model."""
+"""Forecasts of the next 14 days with saved and published models."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.forecast import backtest_by_horizon, recursive_forecast
-from shelfcast.plans.forecast import forecast
+from shelfcast.plans.forecast import forecast, forecast_stores_by_plan
+from shelfcast.plans.refresh import refresh_forecast
 from shelfcast.queries import sql
 from shelfcast.queries.features import CALENDAR, TAIL_HISTORY, forecast_state_sql
 from shelfcast.queries.saved_models import CURRENT_FOLDER, CURRENT_MODEL, DEEP_MODEL, matrix_and_model, scored_sql
 from shelfcast.schema import HORIZON_DAYS, HOURLY_FEATURES, KEY, REGRESSORS
 from shelfcast.session import scratch_folder
-from shelfcast.sources.tables import panel_path, read_panel, read_planned_regressors
+from shelfcast.sources.tables import (
+    panel_path,
+    read_additive_models,
+    read_panel,
+    read_panel_feed,
+    read_planned_regressors,
+)
+
+FIRST_RUN = datetime.datetime(2024, 3, 20, tzinfo=datetime.UTC)
 
 
 def _forecast_sql(model: str = f"'{DEEP_MODEL}'", days_back: int = 0, planned: bool = False) -> str:
@@ -44,7 +56,7 @@ def _forecast_sql(model: str = f"'{DEEP_MODEL}'", days_back: int = 0, planned: b
 def recursive_item_forecast(spark: SparkSession, data: str) -> DataFrame:
     """Every series 14 days ahead, with each prediction fed back as that day's sales."""
     matrix, model = matrix_and_model(spark, data)
-    items = recursive_forecast(matrix.rows, model, matrix.last_day)
+    items = recursive_forecast(matrix.state(matrix.last_day), model, matrix.last_day)
     return items.select(*KEY, "horizon", "lag_7", "roll_7_mean", "pred")
 
 
@@ -65,7 +77,8 @@ FROM {_forecast_sql(CURRENT_MODEL)} GROUP BY dt, store_id"""
 def forecast_with_planned_regressors(spark: SparkSession, data: str) -> DataFrame:
     """The item forecast with planned prices, promotions, holidays and weather in place of frozen values."""
     matrix, model = matrix_and_model(spark, data)
-    items = recursive_forecast(matrix.rows, model, matrix.last_day, plans=read_planned_regressors(spark, data))
+    plans = read_planned_regressors(spark, data)
+    items = recursive_forecast(matrix.state(matrix.last_day), model, matrix.last_day, plans=plans)
     return items.select(*KEY, "horizon", "plan_id", "discount", "pred")
 
 
@@ -85,3 +98,47 @@ SELECT horizon, dt, count(*) AS n, sum(y) AS actual, sum(p) AS pred, {sql.rmse("
 FROM (SELECT {sql.KEY}, horizon, pred AS p FROM {_forecast_sql(days_back=HORIZON_DAYS)})
 JOIN (SELECT {sql.KEY}, sale_amount AS y FROM {sql.PANEL}) USING ({sql.KEY})
 WHERE y IS NOT NULL GROUP BY horizon, dt"""
+
+
+def refresh_forecast_from_feed(spark: SparkSession, data: str, first_run: datetime.datetime = FIRST_RUN) -> DataFrame:
+    """The published item forecasts after two nightly runs: on the feed received so far, and then on the rest."""
+    panel, feed, output = read_panel(spark, data), read_panel_feed(spark, data), scratch_folder(spark, "refresh")
+    catalog, received = ModelCatalog.from_tables(spark, data).in_folder(CURRENT_FOLDER), F.col("received_at")
+    refresh_forecast(panel, feed.where(received < first_run), catalog, output)
+    return refresh_forecast(panel, feed.where(received >= first_run), catalog, output)
+
+
+def additive_planned_forecast(spark: SparkSession, data: str) -> DataFrame:
+    """Each store's next 14 days from its published additive model and its planned regressors, without refitting."""
+    models, plans = read_additive_models(spark, data), read_planned_regressors(spark, data)
+    return forecast_stores_by_plan(models, plans, read_panel(spark, data), scratch_folder(spark, "planned"))
+
+
+_MEANS = f"[{', '.join(f'avg({sql.known(name)})' for name in REGRESSORS)}]"
+
+ADDITIVE_PLANNED_FORECAST_SQL = f"""
+WITH models AS (
+    FROM additive_models
+    WHERE store_id IS NOT NULL AND start_dt IS NOT NULL AND changepoints IS NOT NULL
+      AND len(weekday_effects) = 7 AND len(centers) = 7 AND len(coefficients) = 7
+      AND len(list_filter([intercept, slope] || weekday_effects || centers || coefficients
+                          || list_transform(changepoints, lambda c: if(c.dt IS NULL, NULL, c.slope_change)),
+                          lambda x: x IS NULL OR isnan(x))) = 0
+    QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY published_at DESC, model_id DESC) = 1),
+plans AS (
+    SELECT store_id, dt AS ds, count(*) AS n, {_MEANS} AS planned
+    FROM (FROM planned_regressors WHERE product_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY planned_at DESC, plan_id DESC) = 1)
+    GROUP BY 1, 2),
+ends AS (
+    SELECT store_id, {_MEANS} AS latest
+    FROM (FROM {sql.PANEL} QUALIFY dt = max(dt) OVER (PARTITION BY store_id)) GROUP BY 1)
+SELECT *, trend + weekly + regressor_effect AS yhat
+FROM (SELECT store_id, ds, model_id, coalesce(n, 0) AS n_planned,
+             intercept + slope * (ds - start_dt) + coalesce(list_sum(
+                 list_transform(changepoints, lambda c: c.slope_change * greatest(ds - c.dt, 0))), 0) AS trend,
+             weekday_effects[isodow(ds)] AS weekly,
+             list_sum(list_transform(coefficients, lambda c, i:
+                 c * (coalesce(planned[i], latest[i], centers[i]) - centers[i]))) AS regressor_effect
+      FROM (SELECT *, (SELECT max(dt) FROM demand_panel) + unnest(range(1, 15))::INT AS ds FROM models)
+      LEFT JOIN plans USING (store_id, ds) LEFT JOIN ends USING (store_id))"""
