@@ -6,20 +6,15 @@ import inspect
 
 import pytest
 
-from shelfcast.queries import features, find_queries, logs
+from shelfcast.queries import find_queries
 from shelfcast.session import run_together
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = find_queries()
-SAME_AS_IN_BATCH = {
-    "stream_running_metrics": logs.CUMULATIVE_METRICS_SQL,
-    "stream_series_state": features.SERIES_TAIL_STATE_SQL,
-}
 
 
 def statement_of(name: str) -> str | None:
-    constant = f"{name.removeprefix('stream_').upper()}_SQL"
-    return getattr(inspect.getmodule(QUERIES[name]), constant, SAME_AS_IN_BATCH.get(name))
+    return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
