@@ -30,8 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines found in ten rows or more. Every row stays, also one whose text is null or ends up empty."""
-    return _recounted(drop_common_lines(docs.select(_columns(docs))), "n_dropped > 0")
+    """Remove the lines found in ten rows or more, and documents that had nothing else. Null and empty texts stay."""
+    deduplicated = drop_common_lines(docs.select(_columns(docs)))
+    return _recounted(deduplicated.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), "n_dropped > 0")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
