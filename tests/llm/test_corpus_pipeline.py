@@ -25,6 +25,7 @@ def test_every_stages_decisions_reach_the_tokens(spark, data):
         clean[0].replace("\n", " ") + " with one more word",
         f"{prose(21, 100)} {PASSAGE}",
         f"{long} {PASSAGE}",
+        *[prose(22, 100)] * 10,
     ]
     documents(spark, texts).write.parquet(f"{data}/documents.parquet")
     tokens = corpus_pipeline.run(spark, data)
