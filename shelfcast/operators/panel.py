@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from shelfcast.functions.dates import date_literal
 from shelfcast.functions.missing import total
 from shelfcast.schema import HOLDOUT_DAYS, KEY, REGRESSORS, TARGET
 
+# The days that the Gregorian reform skipped. Spark moves them in a filter that it hands to Parquet, and so misses them.
+_SKIPPED_DAYS = frozenset(datetime.date(1582, 10, day) for day in range(5, 15))
+
 
 def one_row_per_day(panel: DataFrame) -> DataFrame:
     """Drop the copies of a row.
@@ -43,9 +46,12 @@ def filter_date_range(rows: DataFrame, start: datetime.date | None, end: datetim
     return rows if end is None else rows.where(F.col("dt") <= date_literal(end))
 
 
-def on_days(rows: DataFrame, days: Iterable[datetime.date]) -> DataFrame:
+def on_days(rows: DataFrame, days: Collection[datetime.date]) -> DataFrame:
     """Keep the given days; files that hold none of them are skipped."""
-    return rows.where(F.col("dt").isin([date_literal(day) for day in days]))
+    wanted = F.col("dt").isin([date_literal(day) for day in days])
+    for day in _SKIPPED_DAYS.intersection(days):
+        wanted |= F.datediff("dt", date_literal(day)) == 0
+    return rows.where(wanted)
 
 
 def days_before_end(rows: DataFrame, days: int) -> Column:
