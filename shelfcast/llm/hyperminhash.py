@@ -23,6 +23,7 @@ from shelfcast.llm.words import hash_words, split_words
 BUCKET_BITS = 8
 BUCKETS = 2**BUCKET_BITS
 MANTISSA_BITS = 10
+PARITY_WORDS = 16
 
 # The chance that banding overlooks a pair right at the threshold, and the standard errors by which the estimate of a
 # pair may fall short of it before the pair is dismissed unverified.
@@ -52,6 +53,22 @@ def shingle_hashes(text: Column | str, shingle_words: int) -> Column:
     return per_text(hashed_shingles, pa.list_(pa.int64()), text)
 
 
+def shingle_parities(text: Column | str, shingle_words: int) -> Column:
+    """A bitmap in which each distinct shingle flips one bit, as an array of ``PARITY_WORDS`` integers."""
+    n_bits = 64 * PARITY_WORDS
+
+    def parities(texts: list[bytes]) -> list[np.ndarray]:
+        bits = (own.view(np.int64) % n_bits for own in _shingle_sets(texts, shingle_words))
+        return [np.packbits(np.bincount(own, minlength=n_bits) % 2).view(np.int64) for own in bits]
+
+    return per_text(parities, pa.list_(pa.int64()), text)
+
+
+def least_difference(parities: Column, others: Column) -> Column:
+    """Two sets differ in at least as many shingles as their :func:`shingle_parities` do in bits."""
+    return sum(F.bit_count(parities[word].bitwiseXOR(others[word])) for word in range(PARITY_WORDS))
+
+
 def registers_per_band(similarity: float) -> int:
     """The widest band, and so the fewest false candidates, at which a pair of this similarity is still found."""
     safe = (width for width in range(1, BUCKETS + 1) if (1 - similarity**width) ** (BUCKETS // width) <= MAX_MISS)

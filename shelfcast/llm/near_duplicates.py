@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.chunks import per_text
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.hyperminhash import band_keys, estimate_similarity, may_reach, shingle_hashes, sketch
+from shelfcast.llm.hyperminhash import (
+    band_keys,
+    estimate_similarity,
+    least_difference,
+    may_reach,
+    shingle_hashes,
+    shingle_parities,
+    sketch,
+)
 from shelfcast.llm.rows import MAX_BROADCAST_KEYS, add_fields
 from shelfcast.session import broadcast_if_small, materialize
 
@@ -148,6 +156,9 @@ def _pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Si
     Take each set's shingles from the rarest to the commonest. Two sets have at most as many in common as either has
     ``left`` from the first one that they share, so that one must come early in both (Xiao et al., "Efficient
     Similarity Joins for Near Duplicate Detection", 2008). The larger set of a pair is its hub.
+
+    Variants of one text that just miss the threshold share even their rare shingles. A bound from their parity bitmaps
+    rules them out inside the join (Sandes et al., "Bitmap Filter", 2020), so that they never become rows.
     """
     sets = texts.selectExpr("id", "text", "xxhash64(text) AS variant", "sketch.n_shingles AS size")
     sets = sets.join(members.select("id", "group").distinct(), "id")
@@ -158,16 +169,19 @@ def _pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, similarity: Si
     size, left = F.col("size"), F.col("left")
     commonest_first = Window.partitionBy("id", "variant").orderBy(F.desc("count"), "shingle")
     ranked = shingles.join(shared, "shingle").withColumn("left", F.row_number().over(commonest_first).cast("long"))
-    early = ranked.where(similarity.allows(left, size, left)).select("shingle", "id", "group", "size", "left")
-    early = materialize(early, "early-shingles")
-    hubs = early.toDF("shingle", "hub", "hub_group", "hub_size", "hub_left")
-    smaller = early.where(similarity.allows(left, size, size))
-    possible = (size <= F.col("hub_size")) & similarity.allows(F.least(left, "hub_left"), size, F.col("hub_size"))
+    parities = sets.select("id", "variant", shingle_parities("text", similarity.shingle_words).alias("parities"))
+    early = ranked.where(similarity.allows(left, size, left)).join(parities, ["id", "variant"])
+    early = materialize(early.select("shingle", "id", "group", "size", "left", "parities"), "early-shingles")
+    hubs = early.toDF("shingle", "hub", "hub_group", "hub_size", "hub_left", "hub_parities")
+    smaller, hub_size = early.where(similarity.allows(left, size, size)), F.col("hub_size")
+    possible = (size <= hub_size) & similarity.allows(F.least(left, "hub_left"), size, hub_size)
 
     # A hub first meets each group as a whole, at its best, so that it never meets the members of its own.
     groups = smaller.groupBy("shingle", "group").agg(F.min(size).alias("size"), F.max(left).alias("left"))
     promising = hubs.join(groups, "shingle").where(possible & (F.col("group") != F.col("hub_group")))
-    return promising.drop("size", "left").join(smaller, ["shingle", "group"]).where(possible).select("id", "hub")
+    paired = promising.drop("size", "left").join(smaller, ["shingle", "group"])
+    most_shared = (size + hub_size - least_difference(F.col("parities"), F.col("hub_parities"))) / 2
+    return paired.where(possible & similarity.allows(most_shared, size, hub_size)).select("id", "hub")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
