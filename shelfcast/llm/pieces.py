@@ -125,6 +125,7 @@ class _Encoder:
 
     def __init__(self, model: PieceModel):
         self._model = model
+        self._n_verdicts = 0
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         split, remembered, encode_word = self._words.findall, self._remembered_word, self._encode_word
@@ -143,9 +144,10 @@ class _Encoder:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Gives each piece with its length, its score, and what is known so far of the pieces that it may follow."""
         model, automaton = self._model, ahocorasick.Automaton()
         for piece, number in model.ids.items():
-            automaton.add_word(piece, (piece, len(piece), 0.0 if model.is_bpe else model.scores[number]))
+            automaton.add_word(piece, (piece, len(piece), 0.0 if model.is_bpe else model.scores[number], {}))
         automaton.make_automaton()
         return automaton
 
@@ -157,10 +159,6 @@ class _Encoder:
     def _remembered_word(self) -> Callable[[str], bytes]:
         return lru_cache(_REMEMBERED)(self._encode_word)
 
-    @cached_property
-    def _may_follow(self) -> Callable[[str, str], bool]:
-        return lru_cache(_REMEMBERED)(self._survive_merging) if self._model.is_bpe else lambda *_: True
-
     def _encode_word(self, word: str) -> bytes:
         model = self._model
         if word[0] in model.ids:
@@ -170,18 +168,28 @@ class _Encoder:
         return array("i", ids).tobytes()
 
     def _best_path(self, word: str) -> list[str]:
-        best, last, may_follow = [0.0] + [-math.inf] * len(word), [""] * (len(word) + 1), self._may_follow
-        for position, (piece, length, score) in self._automaton.iter(word):
-            end = position + 1
+        """Both lists are indexed by a path's last character; their spare entry, at -1, is the empty path."""
+        best, last = [-math.inf] * len(word) + [0.0], [""] * (len(word) + 1)
+        for end, (piece, length, score, follows) in self._automaton.iter(word):
             score += best[end - length]
-            if score > best[end] and may_follow(last[end - length], piece):
-                best[end], last[end] = score, piece
-        path, end = [], len(word)
-        while end:
+            if score > best[end]:
+                left = last[end - length]
+                if follows[left] if left in follows else self._may_follow(left, piece, follows):
+                    best[end], last[end] = score, piece
+        path, end = [], len(word) - 1
+        while end >= 0:
             path.append(last[end])
             end -= len(last[end])
         return path[::-1]
 
+    def _may_follow(self, left: str, right: str, follows: dict[str, bool]) -> bool:
+        self._n_verdicts += 1
+        if self._n_verdicts % _REMEMBERED == 0:
+            for *_, verdicts in self._automaton.values():
+                verdicts.clear()
+        follows[left] = not self._model.is_bpe or self._survive_merging(left, right)
+        return follows[left]
+
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best pair first, ends in them. ``left`` may be empty."""
         priority, parts = self._priorities.get, list(left + right)
