@@ -1,24 +1,17 @@
 """SentencePiece encoding and decoding, with the ids that the model's own library gives.
 
-An Aho-Corasick automaton over the pieces reads a word once. At each position its output links list the pieces that
-end there, and each relaxes the best score of that position, as in Viterbi's algorithm.
-
-A unigram model's scores are log probabilities. A BPE model's are merge priorities, which cannot be summed. There, a
-piece may follow another only if merging their characters would give just these two. Exactly one path obeys that rule,
-and it is the one that merging the whole word gives.
+A task splits each chunk of texts into words and encodes every distinct word once, by the Viterbi pass over an
+Aho-Corasick automaton in :mod:`shelfcast.llm.piece_paths`. Decoding never leaves the JVM. Neither needs a shuffle.
 """
 
 from __future__ import annotations
 
-import math
 import os
 import re
-from array import array
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from itertools import compress
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,16 +21,15 @@ from sentencepiece import SentencePieceProcessor
 from shelfcast.errors import MissingInputError, SchemaError
 from shelfcast.llm.chunks import decoded, per_text
 from shelfcast.llm.expressions import let
+from shelfcast.llm.piece_paths import PiecePaths
 from shelfcast.llm.rows import add_fields
-from shelfcast.llm.words import offsets_of
 
 SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ ".encode()
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A task remembers the ids of this many words, up to this length, and as many verdicts on pairs of pieces.
-_REMEMBERED = 250_000
-_REMEMBERED_CHARS = 64
+# Words up to this length are encoded side by side, and longer ones alone. It affects only the cost.
+SHORT_WORD_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -121,85 +113,31 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 class _Encoder:
-    """Encodes texts in a task. The automaton and the caches are built on first use, so that they are never shipped."""
+    """Encodes the chunks of a task. It is built once and shipped; the vocabulary bounds its size."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
-        self._n_verdicts = 0
+        self._model, self._paths = model, PiecePaths(model.ids, model.scores, model.is_bpe)
+        # No piece reaches across the start of a word, or into characters that are no piece themselves.
+        known = re.escape("".join(piece for piece in model.ids if len(piece) == 1 and piece != SPACE))
+        self._words = re.compile(f"{SPACE}+[{known}]*|[{known}]+|[^{SPACE}{known}]+")
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        split, remembered, encode_word = self._words.findall, self._remembered_word, self._encode_word
-        packed = [
-            b"".join([remembered(word) if len(word) <= _REMEMBERED_CHARS else encode_word(word) for word in split(own)])
-            for own in map(self._model.normalise, map(decoded, texts))
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(own) // ids.itemsize for own in packed]), ids)
-
-    @cached_property
-    def _words(self) -> re.Pattern:
-        """No piece reaches across the start of a word, or into characters that are no piece themselves."""
-        known = re.escape("".join(piece for piece in self._model.ids if len(piece) == 1 and piece != SPACE))
-        return re.compile(f"{SPACE}+[{known}]*|[{known}]+|[^{SPACE}{known}]+")
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Gives each piece with its length, its score, and what is known so far of the pieces that it may follow."""
-        model, automaton = self._model, ahocorasick.Automaton()
-        for piece, number in model.ids.items():
-            automaton.add_word(piece, (piece, len(piece), 0.0 if model.is_bpe else model.scores[number], {}))
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _priorities(self) -> dict[str, float]:
-        return {piece: self._model.scores[number] for piece, number in self._model.ids.items()}
-
-    @cached_property
-    def _remembered_word(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED)(self._encode_word)
-
-    def _encode_word(self, word: str) -> bytes:
+        normalised = map(self._model.normalise, map(decoded, texts))
+        words = pa.array([self._words.findall(text) for text in normalised], pa.list_(pa.large_string()))
+        coded = words.values.dictionary_encode()
+        ids = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        pieces = self._model.ids
+        usual = np.array([word[0] in pieces and len(word) <= SHORT_WORD_CHARS for word in words], bool)
+        together = self._paths.of_words(list(compress(words, usual)))
+        alone = pa.array([self._encode_alone(word) for word in compress(words, ~usual)], together.type)
+        places = np.where(usual, np.cumsum(usual), len(together) + np.cumsum(~usual)) - 1
+        return pa.concat_arrays([together, alone]).take(places)
+
+    def _encode_alone(self, word: str) -> list[int]:
         model = self._model
         if word[0] in model.ids:
-            ids = [model.ids[piece] for piece in self._best_path(word)]
-        else:
-            ids = [model.byte_ids[byte] for byte in word.encode()] if model.byte_ids else [model.unknown_id]
-        return array("i", ids).tobytes()
-
-    def _best_path(self, word: str) -> list[str]:
-        """Both lists are indexed by a path's last character; their spare entry, at -1, is the empty path."""
-        best, last = [-math.inf] * len(word) + [0.0], [""] * (len(word) + 1)
-        for end, (piece, length, score, follows) in self._automaton.iter(word):
-            score += best[end - length]
-            if score > best[end]:
-                left = last[end - length]
-                if follows[left] if left in follows else self._may_follow(left, piece, follows):
-                    best[end], last[end] = score, piece
-        path, end = [], len(word) - 1
-        while end >= 0:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
-
-    def _may_follow(self, left: str, right: str, follows: dict[str, bool]) -> bool:
-        self._n_verdicts += 1
-        if self._n_verdicts % _REMEMBERED == 0:
-            for *_, verdicts in self._automaton.values():
-                verdicts.clear()
-        follows[left] = not self._model.is_bpe or self._survive_merging(left, right)
-        return follows[left]
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best pair first, ends in them. ``left`` may be empty."""
-        priority, parts = self._priorities.get, list(left + right)
-        pairs = [priority(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-        while pairs and (best := max(pairs)) > -math.inf:
-            at = pairs.index(best)
-            parts[at] += parts.pop(at + 1)
-            del pairs[at]
-            if at:
-                pairs[at - 1] = priority(parts[at - 1] + parts[at], -math.inf)
-            if at < len(pairs):
-                pairs[at] = priority(parts[at] + parts[at + 1], -math.inf)
-        return parts[-1] == right
+            return self._paths.of_long_word(word)
+        return [model.byte_ids[byte] for byte in word.encode()] if model.byte_ids else [model.unknown_id]
