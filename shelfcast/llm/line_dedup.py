@@ -40,11 +40,15 @@ _KEPT = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_dropped": pa.i
 
 @dataclass(frozen=True)
 class LineIndex:
-    """How many documents hold each of ``n_lines`` distinct lines. ``shards`` has a row for each table of counts."""
+    """How many documents hold each of ``n_lines`` distinct lines. ``shards`` has a row for each table of counts.
+
+    Lines found in fewer than ``least_docs`` documents are left out.
+    """
 
     shards: DataFrame
     n_shards: int
     n_lines: int
+    least_docs: int
 
 
 def build_line_index(docs: DataFrame, least_docs: int = 2, shard_lines: int = SHARD_LINES) -> LineIndex:
@@ -66,7 +70,7 @@ def build_line_index(docs: DataFrame, least_docs: int = 2, shard_lines: int = SH
     n_shards = max(1, math.ceil(n_lines / shard_lines))
     by_shard = counts.withColumn("shard", F.pmod("key", F.lit(n_shards))).groupBy("shard")
     shards = materialize(by_shard.applyInArrow(pack, from_arrow_schema(_SHARD)), "line-index")
-    return LineIndex(shards, n_shards, n_lines)
+    return LineIndex(shards, n_shards, n_lines, least_docs)
 
 
 def drop_common_lines(
@@ -75,7 +79,8 @@ def drop_common_lines(
     """Remove from every ``text`` the lines found in at least ``min_docs`` documents; add ``n_lines`` and ``n_dropped``.
 
     The counts are those of ``docs``, unless the ``index`` of another corpus is given. An index of up to
-    ``max_sent_lines`` is sent to the documents; a larger one stays where it is and is sent their probes.
+    ``max_sent_lines`` is sent to the documents; a larger one stays where it is and is sent their probes. An index that
+    leaves out lines of ``min_docs`` documents is refused, since they would stay unnoticed.
 
     Lines end at a line feed, and blank lines always stay. A null or empty text is one blank line and stays as it is;
     a text that loses every line becomes empty. Every row counts as a document, also a repeated one or one without an
@@ -83,6 +88,8 @@ def drop_common_lines(
     """
     if min_docs < 1:
         raise ValueError("min_docs must be at least 1")
+    if index and min_docs < index.least_docs:
+        raise ValueError(f"min_docs is {min_docs}, but the index lacks lines of under {index.least_docs} documents")
     index = index or build_line_index(docs, min(min_docs, 2))
     probe = _probe_in_place if index.n_lines <= max_sent_lines else _probe_at_shards
     return probe(docs, index, min_docs).withColumn("text", F.col("text").cast("string"))

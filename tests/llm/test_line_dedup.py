@@ -55,3 +55,11 @@ def test_an_index_serves_other_documents_and_thresholds(spark):
 def test_tables_without_rows_or_shared_lines(spark):
     assert drop_common_lines(documents(spark, [])).count() == 0
     assert drop_common_lines(documents(spark, ["a\nb"])).first().text == "a\nb"
+
+
+def test_an_index_that_lacks_lines_to_be_dropped_is_refused(spark):
+    docs = documents(spark, ["thrice\ntwice", "thrice\ntwice", "thrice\nonce"])
+    index = build_line_index(docs, least_docs=3)
+    assert sorted(row.text for row in drop_common_lines(docs, 3, index).collect()) == ["once", "twice", "twice"]
+    with pytest.raises(ValueError, match="index lacks lines"):
+        drop_common_lines(docs, 2, index)
