@@ -1,7 +1,12 @@
-"""Named queries that apply each corpus operator to a whole table of a data folder and report on every row."""
+"""Named queries that apply each corpus operator to a whole table of a data folder and report on every row.
+
+Where SQL can state a whole result, the DuckDB statement that the query is tested against follows it.
+"""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 
+_LOWERED_TEXT_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def toxicity(spark: SparkSession, data: str) -> DataFrame:
     """Every document's toxicity, by a lexicon that is learnt without the labels of a held-out fifth."""
@@ -47,6 +54,33 @@ def decontamination(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+_BARE_WORDS_SQL = rf"regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+DECONTAMINATION_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_BARE_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id::TEXT AS item_id, {_BARE_WORDS_SQL} AS words, least(len(words), 13) AS width FROM benchmark),
+windows AS (
+    SELECT DISTINCT item_id, width, unnest([words[n + 1 : n + width] FOR n IN range(len(words) - width + 1)]) AS phrase
+    FROM items WHERE width > 0
+),
+placed AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+onward AS (
+    SELECT *, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM placed
+),
+phrases AS (SELECT doc, place, ahead[1 : width] AS phrase FROM onward, (SELECT DISTINCT width FROM windows)),
+hits AS (SELECT doc, item_id, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (phrase)),
+found AS (
+    SELECT doc, count(DISTINCT hit) AS hit_words, count(DISTINCT item_id) AS hit_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
+    FROM hits GROUP BY doc
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coalesce(hit_items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM docs LEFT JOIN found USING (doc)
+"""
+
+
 def token_counts(spark: SparkSession, data: str) -> DataFrame:
     """The documents of each length in tokens, with its quantile and the tokens left under it as a context limit."""
     return length_histogram(count_tokens(_texts(spark, data), pieces.PieceModel.load()))
@@ -114,12 +148,57 @@ def near_duplicates(spark: SparkSession, data: str) -> DataFrame:
     return find_near_duplicates(_texts(spark, data), Similarity(shingle_words=2, percent=80))
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, list_distinct(
+        [array_to_string(words[n + 1 : n + 2], ' ') FOR n IN range(greatest(len(words) - 1, least(len(words), 1)))]
+    ) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+),
+members AS (SELECT doc, doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM docs),
+links AS (
+    SELECT ours.doc_id, theirs.doc_id AS other
+    FROM members AS ours JOIN members AS theirs USING (shingle)
+    WHERE ours.doc_id != theirs.doc_id AND 100 * least(ours.size, theirs.size) >= 80 * greatest(ours.size, theirs.size)
+    GROUP BY ours.doc, ours.doc_id, ours.size, theirs.doc, theirs.doc_id, theirs.size
+    HAVING 100 * count(*) >= 80 * (ours.size + theirs.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM docs
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+),
+components AS (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM docs LEFT JOIN components USING (doc_id)
+"""
+
+
 def line_dedup(spark: SparkSession, data: str) -> DataFrame:
     """How many lines every document loses for being found in ten documents, and a digest of what is left."""
     kept = drop_common_lines(_texts(spark, data))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
 
 
+LINE_DEDUP_SQL = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, doc_id, string_split(coalesce(text, ''), chr(10)) AS written,
+        string_split({_LOWERED_TEXT_SQL}, chr(10)) AS lowered
+    FROM documents
+),
+lines AS MATERIALIZED (
+    SELECT doc, doc_id, unnest(written) AS line, generate_subscripts(written, 1) AS place,
+        regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM docs
+),
+judged AS (SELECT key, key != '' AND count(DISTINCT doc) >= 10 AS dropped FROM lines GROUP BY key)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM lines JOIN judged USING (key)
+GROUP BY doc, doc_id
+"""
+
+
 def _texts(spark: SparkSession, data: str) -> DataFrame:
     return read_documents(spark, data).select("doc_id", "text")
 
