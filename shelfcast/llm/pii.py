@@ -32,16 +32,19 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 class Policy:
     """What to protect, and how strictly.
 
-    A term is replaced wherever it occurs once its disclosure of any entity reaches ``max_disclosure``, provided that
-    the two occur together in ``min_texts`` different texts. ``protected`` terms are always replaced. ``broader`` gives
-    terms a more general word, which may have one in turn; a term is replaced by the first of these that is safe
-    itself, and removed if there is none.
+    A term is unsafe once its disclosure of any entity reaches ``max_disclosure``, provided that the two occur together
+    in ``min_texts`` different texts. It is replaced in all texts that mention an entity, and with ``everywhere`` in
+    the others too.
+
+    ``protected`` terms are always replaced. ``broader`` gives terms a more general word, which may have one in turn; a
+    term is replaced by the first of these that is safe itself, and removed if there is none.
     """
 
-    max_disclosure: float = 1.0
+    max_disclosure: float = 0.9
     min_texts: int = 3
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
+    everywhere: bool = False
 
     def generalisations(self) -> list[tuple[str, int, str]]:
         """Each term that has broader words, with each of them and the number of steps to it."""
@@ -67,7 +70,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     and no rows give no rows.
     """
     replacements = broadcast_if_small(_replacements(docs, policy), MAX_BROADCAST_KEYS)
-    keyed = docs.select(F.explode_outer(F.array(row_key())).alias("row"), "text")
+    affected = docs if policy.everywhere else docs.where(F.size(_distinct_entities(policy)) > 0)
+    keyed = affected.select(F.explode_outer(F.array(row_key())).alias("row"), "text")
     terms = keyed.select("row", F.posexplode(_terms()).alias("place", "term")).withColumn("term", _hashed("term"))
     hits = terms.join(replacements, "term").groupBy("row")
     hits = hits.agg(F.collect_set(F.struct("place", "replacement")).alias("hits"))
@@ -80,11 +84,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The greatest ``disclosure`` of each ``term``, given by its hash, that occurs often enough with an entity."""
-    entities = F.transform(find_identifiers(whole_text()), _entity)
-    if policy.protected:
-        named = F.array(*(_hashed(F.lit(term)) for term in policy.protected))
-        entities = F.concat(entities, F.array_intersect(_distinct_terms(), named))
-    mentioning = docs.select("text", F.explode_outer(F.array(F.array_distinct(entities))).alias("entities"))
+    mentioning = docs.select("text", F.explode_outer(F.array(_distinct_entities(policy))).alias("entities"))
     texts = mentioning.where(F.size("entities") > 0).groupBy(F.unhex(F.md5("text")).alias("text_id"))
     texts = texts.agg(
         F.count("*").alias("copies"),
@@ -181,6 +181,15 @@ def _all_spans(hits: Column) -> Column:
     return F.struct(let(find_identifiers(whole_text()), with_terms).alias("spans"))
 
 
+def _distinct_entities(policy: Policy) -> Column:
+    """The hashes of a text's identifiers and protected terms."""
+    entities = F.transform(find_identifiers(whole_text()), _entity)
+    if policy.protected:
+        named = F.array(*(_hashed(F.lit(term)) for term in policy.protected))
+        entities = F.concat(entities, F.array_intersect(_distinct_terms(), named))
+    return F.array_distinct(entities)
+
+
 def _entity(span: Column) -> Column:
     """The hash of an identifier, whatever its case and however its digits are grouped."""
     digits = F.regexp_replace(span.value, "[^0-9]", "")
