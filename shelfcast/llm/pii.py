@@ -32,16 +32,14 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 class Policy:
     """What to protect, and how strictly.
 
-    A term is unsafe once its disclosure of any entity reaches ``max_disclosure``, provided that the two occur together
-    in ``min_texts`` different texts. It is replaced in all texts that mention an entity, and with ``everywhere`` in
-    the others too.
+    A term is unsafe once its disclosure of any entity reaches ``max_disclosure``, however rare either is. It is
+    replaced in all texts that mention an entity, and with ``everywhere`` in the others too.
 
     ``protected`` terms are always replaced. ``broader`` gives terms a more general word, which may have one in turn; a
     term is replaced by the first of these that is safe itself, and removed if there is none.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
@@ -66,8 +64,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     by their kind. The revealing terms outside them follow, with the kind ``term``.
 
     A null or empty text has no spans and stays as it is. Every row counts as a document, also a repeated one or one
-    without an id, but copies of a text are one text towards ``min_texts``. Columns named like a result are replaced,
-    and no rows give no rows.
+    without an id. Columns named like a result are replaced, and no rows give no rows.
     """
     replacements = broadcast_if_small(_replacements(docs, policy), MAX_BROADCAST_KEYS)
     affected = docs if policy.everywhere else docs.where(F.size(_distinct_entities(policy)) > 0)
@@ -83,7 +80,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The greatest ``disclosure`` of each ``term``, given by its hash, that occurs often enough with an entity."""
+    """The greatest ``disclosure`` of each ``term``, given by its hash, that occurs with an entity."""
     mentioning = docs.select("text", F.explode_outer(F.array(_distinct_entities(policy))).alias("entities"))
     texts = mentioning.where(F.size("entities") > 0).groupBy(F.unhex(F.md5("text")).alias("text_id"))
     texts = texts.agg(
@@ -94,9 +91,9 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = materialize(texts, "mentioning-texts")
 
     terms = _with_broader(texts.select("text_id", "copies", F.explode("terms").alias("term")), policy)
-    together = terms.join(_recurring_entities(texts, policy.min_texts), "text_id").groupBy("entity", "n_entity", "term")
-    together = together.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    together = together.where(F.col("n_texts") >= policy.min_texts)
+    together = terms.join(_mentions(texts), "text_id").groupBy("entity", "n_entity", "term")
+    # Equal counts give equal disclosures, so a common term need not bring a row for each entity to one task.
+    together = together.agg(F.sum("copies").alias("n_both")).drop("entity").distinct()
 
     # PMI(entity, term) / IC(entity), where PMI = IC + log P(entity | term).
     information = F.log(docs.count() / F.col("n_entity"))
@@ -105,24 +102,23 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return paired.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 
 
-def _recurring_entities(texts: DataFrame, min_texts: int) -> DataFrame:
-    """``text_id``, ``entity`` and its ``n_entity`` documents, for the entities found in enough texts.
+def _mentions(texts: DataFrame) -> DataFrame:
+    """``text_id``, ``entity`` and its ``n_entity`` documents, for every entity of every text.
 
     Entities that occur in just the same texts disclose alike and count as one, so that a page that lists thousands of
     addresses does not pair each of them with each of its words.
     """
     mentions = texts.select("text_id", "copies", F.explode("entities").alias("identifier"))
     entities = mentions.groupBy("identifier").agg(
-        F.count("*").alias("n_texts"),
         F.sum("copies").alias("n_entity"),
         F.bit_xor(F.xxhash64("text_id")).alias("entity"),
     )
-    entities = materialize(entities.where(F.col("n_texts") >= min_texts), "entities")
+    entities = materialize(entities, "entities")
     return mentions.join(entities, "identifier").select("text_id", "entity", "n_entity").distinct()
 
 
 def _document_counts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """The ``n_term`` documents of each ``term`` that is found in enough of them to matter."""
+    """The ``n_term`` documents of each ``term``."""
     terms = docs.select(F.explode_outer(_distinct_terms()).alias("term"))
     counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
     if policy.broader:
@@ -131,7 +127,7 @@ def _document_counts(docs: DataFrame, policy: Policy) -> DataFrame:
         covered = keyed.select("row", F.explode(_distinct_terms()).alias("term")).join(taxonomy, "term")
         repeats = covered.groupBy("row", "term", "broader").count().drop("term").distinct()
         counts = counts.union(repeats.groupBy("broader").agg(F.sum("count")))
-    return materialize(counts.where(F.col("n_term") >= policy.min_texts), "term-documents")
+    return materialize(counts, "term-documents")
 
 
 def _with_broader(terms: DataFrame, policy: Policy) -> DataFrame:

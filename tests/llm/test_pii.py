@@ -54,8 +54,8 @@ def test_identifiers_equal_a_plain_search_on_awkward_rows(spark):
 
 def test_very_long_runs_neither_hang_nor_overflow_the_stack(spark):
     texts = ["a" * 500_000 + " @ ", "1" * 500_000 + ".1", "x@y" + ".z" * 100_000, f"call +1.2.3.45678 or {CARD}."]
-    rows = sanitise(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.sanitised for row in rows] == [*texts[:2], "[EMAIL]", "call [PHONE] or [CARD]."]
+    rows = sanitise(documents(spark, [*texts, "call or write"])).orderBy("doc_id").collect()
+    assert [row.sanitised for row in rows] == [*texts[:2], "[EMAIL]", "call [PHONE] or [CARD].", "call or write"]
 
 
 @pytest.fixture(scope="module")
@@ -63,14 +63,14 @@ def letters(spark):
     texts = [f"Dear {name} of Elmstead, write to ann@mail.test, no {n}" for n, name in enumerate(["Ann", "ANN", "ann"])]
     texts += ["Dear sir, write of Elmstead to us, no mail test"]
     texts += ["Bob is bob@mail.test"] * 3
-    return documents(spark, [*texts, *(f"filler {number}" for number in range(10, 103))])
+    return documents(spark, [*texts, *(f"filler {number} is for us" for number in range(10, 103))])
 
 
 def test_terms_that_hardly_occur_without_an_entity_are_removed(letters):
     rows = sanitise(letters).orderBy("doc_id").collect()
-    assert rows[1].sanitised == "_ _ _ _, _ _ [EMAIL], _ 1".replace("_", "[REDACTED]")
-    assert [span.kind for span in rows[1].spans] == ["email", *["term"] * 7]
-    assert rows[4].sanitised == "Bob is [EMAIL]"
+    assert rows[1].sanitised == "_ _ _ _, _ _ [EMAIL], _ _".replace("_", "[REDACTED]")
+    assert [span.kind for span in rows[1].spans] == ["email", *["term"] * 8]
+    assert rows[4].sanitised == "[REDACTED] is [EMAIL]"
     assert all(row.sanitised == row.text for row in (rows[3], *rows[7:]))
 
 
@@ -86,6 +86,19 @@ def test_one_stray_mention_does_not_switch_the_redaction_off(spark):
     assert first(sanitise(docs, Policy(everywhere=True))) == [*masked, "ask [REDACTED]", "ask see try at"]
 
 
+def test_terms_beside_rare_identifiers_are_removed(spark):
+    expected = {
+        "ask Quillon at q@mail.test": "ask [REDACTED] at [EMAIL]",
+        "ask Marwick at 10.1.2.3": "ask [REDACTED] at [IP]",
+        "ask at 10.1.2.3": "ask at [IP]",
+        "ask Tessaly at +1 555 010 0000": "ask [REDACTED] at [PHONE]",
+        "ask Tessaly": "ask Tessaly",
+        "ask at home": "ask at home",
+    }
+    docs = documents(spark, [*expected, *["ask Tessaly at +1 555 010 0000"] * 20, *["ask at home"] * 100])
+    assert set(sanitise(docs).select("text", "sanitised").collect()) == set(expected.items())
+
+
 def test_disclosure_is_mutual_information_over_information_content(letters):
     disclosure = term_disclosures(letters).where(F.col("term") == F.xxhash64(F.lit("elmstead"))).first().disclosure
     assert disclosure == pytest.approx(math.log(0.03 / (0.03 * 0.04)) / -math.log(0.03))
