@@ -47,3 +47,19 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stored_for_fits(monkeypatch) -> list[int]:
+    """The number of rows in each table of training rows that boosted fits store."""
+    from shelfcast.models import boosting
+
+    sizes, checkpoint = [], boosting.checkpoint
+
+    def record(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(boosting, "checkpoint", record)
+    return sizes
