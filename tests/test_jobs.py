@@ -198,3 +198,10 @@ def test_a_stopped_rebuild_resumes_and_publishes_everything(spark, small_data, o
     }
     assert main(["validation-page", "--input", f"{output}/snapshots", "--output", output], spark) == 0
     assert outputs.LEADERBOARD.read(spark, f"{output}/validation_page").count() == 6
+
+
+def test_both_tree_models_learn_from_one_stored_copy_of_the_rows(spark, tmp_path, output, stored_for_fits):
+    source = panel_path(str(tmp_path))
+    pq.write_table(arrow_table(PANEL, series(range(50))), source)
+    board = train.train_and_compare(spark, source, output, plain=QUICK, deep=replace(QUICK, patience=2))
+    assert (board.count(), stored_for_fits) == (6, [12])
