@@ -205,3 +205,10 @@ def test_both_tree_models_learn_from_one_stored_copy_of_the_rows(spark, tmp_path
     pq.write_table(arrow_table(PANEL, series(range(50))), source)
     board = train.train_and_compare(spark, source, output, plain=QUICK, deep=replace(QUICK, patience=2))
     assert (board.count(), stored_for_fits) == (6, [12])
+
+
+def test_the_days_of_a_backtest_learn_from_one_stored_copy_of_the_rows(spark, tmp_path, output, stored_for_fits):
+    source = panel_path(str(tmp_path))
+    pq.write_table(arrow_table(PANEL, series(range(11))), source)
+    assert values(backtest.backtest(spark, source, output, QUICK), "n_train") == [1, 2, 3]
+    assert stored_for_fits == [3]
