@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import re
+import threading
+import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -212,3 +214,52 @@ def test_the_days_of_a_backtest_learn_from_one_stored_copy_of_the_rows(spark, tm
     pq.write_table(arrow_table(PANEL, series(range(11))), source)
     assert values(backtest.backtest(spark, source, output, QUICK), "n_train") == [1, 2, 3]
     assert stored_for_fits == [3]
+
+
+@pytest.fixture
+def short_rebuild(spark, tmp_path, output, monkeypatch):
+    """A rebuild of one series whose holdout has two days."""
+    source = panel_path(str(tmp_path))
+    pq.write_table(arrow_table(PANEL, series(range(12)) + series([3, 4], start=60)), source)
+    monkeypatch.setattr(rebuild, "backtest", partial(backtest.backtest, params=QUICK))
+    return partial(rebuild.rebuild, spark, source, output)
+
+
+def test_a_rebuild_fits_backtest_days_during_training_and_publishes_in_order(short_rebuild, output, monkeypatch):
+    fit, fitted, day_fitted = walk_forward.fit_boosted, [], threading.Event()
+
+    def fit_day(rows, cutoff, params):
+        result = fit(rows, cutoff, params)
+        fitted.append(cutoff)
+        day_fitted.set()
+        return result
+
+    def train_once_a_day_is_fitted(*given):
+        assert day_fitted.wait(120)
+        train.train_and_compare(*given, plain=QUICK, deep=replace(QUICK, patience=2))
+
+    monkeypatch.setattr(walk_forward, "fit_boosted", fit_day)
+    monkeypatch.setattr(rebuild, "train_and_compare", train_once_a_day_is_fitted)
+    assert short_rebuild().count() == 8
+    published = finished(output)
+    times = [published[name] for name in ("leaderboard", "walk_forward_log", "forecast_total", "timeline")]
+    assert times == sorted(times)
+    short_rebuild()
+    assert (sorted(fitted), finished(output)) == ([day(60), day(61)], published)
+
+
+def test_failed_training_keeps_the_fitted_days_but_publishes_no_backtest(short_rebuild, output, monkeypatch):
+    def fitted_days() -> int:
+        return len(list(Path(output).glob("walk_forward_days/*/*/*/_SUCCESS")))
+
+    def fail_once_the_days_are_fitted(*_):
+        deadline = time.monotonic() + 120
+        while fitted_days() < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        failing()
+
+    monkeypatch.setattr(rebuild, "train_and_compare", fail_once_the_days_are_fitted)
+    with pytest.raises(RuntimeError, match="made-up"):
+        short_rebuild()
+    assert fitted_days() == 2
+    assert "walk_forward_log" not in finished(output)
